@@ -22,6 +22,23 @@ from quayside.tables import Tables
 DEFAULT_PROVIDER = "default-provider"
 
 
+def flatten_records_job(
+    spark: SparkSession, base_dir: str, dataset: str = ms.CURRENT_POSITION, hoist: str | None = "vessel_particulars"
+) -> DataFrame:
+    """Every payload item of loadable messages of one dataset, flattened to columns.
+
+    The first item of the ``hoist`` list (the vessel particulars) comes first, unprefixed.
+    """
+    from quayside.operators.flatten import flatten_records
+
+    t = Tables(spark, base_dir)
+    classified = ms.classify_messages(t.messages, t.tenants)
+    items = ms.loadable(classified, dataset).select(
+        "seq", F.posexplode(F.col("payload")).alias("pos", "item")
+    ).dropDuplicates(["seq", "pos"])
+    return flatten_records(items, "item", ["seq", "pos"], hoist)
+
+
 def route_tenants_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return ms.route_tenants(t.messages, t.tenants)

@@ -275,3 +275,18 @@ def report_search_job(
     spark: SparkSession, base_dir: str, request_id: int | None = None, text: str = ""
 ) -> DataFrame:
     return reports.report_search(eta_board_job(spark, base_dir, request_id), text)
+
+
+def board_csv_export_job(
+    spark: SparkSession, base_dir: str, request_id: int | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Write one request's arrival board as a CSV file with a header; return its rows.
+
+    Without ``out_path`` the file goes to a new folder under the checkpoint root.
+    """
+    from quayside.plans.storage import write_csv_report
+    from quayside.session import new_work_dir
+
+    rows = eta_board_job(spark, base_dir, request_id)
+    write_csv_report(rows, out_path or f"{new_work_dir(spark, 'board-csv')}/board")
+    return rows
