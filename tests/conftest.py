@@ -1,16 +1,12 @@
 import os
-import sys
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from quayside.session import local_session  # noqa: E402
+from quayside.session import local_session
 
 
 def data_root() -> str:
-    """Folder that holds sf0.001, sf0.01 and sf0.1, named by TEST_DATA_DIR."""
+    """Folder that holds sf0.001, sf0.01, sf0.1 and the odd copy, named by TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -27,5 +23,5 @@ def small_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def mid_dir() -> str:
-    return f"{data_root()}/sf0.01"
+def odd_dir() -> str:
+    return f"{data_root()}/odd"
