@@ -13,24 +13,17 @@ SCHEDULE_COLUMNS = [
 ]
 
 
-def latest_list(rows: DataFrame) -> DataFrame:
-    """Rows of the answer with the highest ``seq``.
-
-    The maximum is a one-row aggregate, so the join to it is a broadcast of one row.
-    """
-    top = rows.agg(F.max("seq").alias("_top"))
-    return rows.join(top, F.col("seq") == F.col("_top"), "inner").drop("_top")
-
-
 def port_schedule(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
-    """Left join of the latest arrival list to the latest departure list on imo.
+    """Left join of the current arrival list to the current departure list on imo.
 
-    m arrivals and n departures of a vessel give m x n rows with no time condition, an
-    arrival without departure keeps a null ``etd_authority``, departure-only vessels drop
-    out and a null imo never matches. The lists are port-wide, so both sides are small.
+    Both inputs hold the rows of one list each: the latest usable answer of its feed (see
+    ``read_arrivals(..., latest_only=True)``). m arrivals and n departures of a vessel give
+    m x n rows with no time condition, an arrival without departure keeps a null
+    ``etd_authority``, departure-only vessels drop out and a null imo never matches. The
+    lists are port-wide, so both sides are small.
     """
-    a = latest_list(arrivals).alias("a")
-    d = latest_list(departures).select("imo", "pos", "etd_authority").alias("d")
+    a = arrivals.alias("a")
+    d = departures.select("imo", "pos", "etd_authority").alias("d")
     return a.join(d, F.col("a.imo") == F.col("d.imo"), "left").select(
         F.col("a.seq").alias("arrival_seq"),
         F.col("a.pos").alias("arrival_pos"),

@@ -38,7 +38,9 @@ def request_watchlist(t: Tables, request_id: int | None) -> DataFrame:
 
 
 def schedule_of(resp: DataFrame) -> DataFrame:
-    return schedule.port_schedule(rs.read_arrivals(resp), rs.read_departures(resp))
+    return schedule.port_schedule(
+        rs.read_arrivals(resp, latest_only=True), rs.read_departures(resp, latest_only=True)
+    )
 
 
 def snapshot_of(resp: DataFrame) -> DataFrame:

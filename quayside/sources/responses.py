@@ -31,6 +31,8 @@ ARRIVALS = "arrivals"
 DEPARTURES = "departures"
 
 OK = "ok"
+# A valid JSON text that is an empty array: brackets with only JSON white space.
+_EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 LABELS = ["http_error", "malformed", "rate_limited", "expired", "empty", OK]
 
 PARTICULARS = "struct<vesselName:string, callSign:string, imoNumber:string, flag:string>"
@@ -83,7 +85,7 @@ def response_label(feed: Column, status: Column, body: Column) -> Column:
         .when(obj & has_member(body, "error"), F.lit("expired"))
         .when(tracker & ~obj, F.lit("malformed"))
         .when(~tracker & ~is_array(body), F.lit("malformed"))
-        .when(~tracker & (F.json_array_length(body) == 0), F.lit("empty"))
+        .when(~tracker & body.rlike(_EMPTY_ARRAY), F.lit("empty"))
         .when(tracker & (result.isNull() | F.coalesce(F.json_array_length(result) == 0, F.lit(False))), F.lit("empty"))
         .otherwise(F.lit(OK))
     )
@@ -139,11 +141,23 @@ def read_positions(responses: DataFrame) -> DataFrame:
     )
 
 
-def _exploded(responses: DataFrame, feed: str, element_schema: str, *keep: str) -> DataFrame:
+def latest_usable(responses: DataFrame, feed: str) -> DataFrame:
+    """The usable answer of a feed with the highest ``seq`` (no row when there is none).
+
+    One aggregate of ``max(struct(seq, ...))``: each map task keeps only its own latest
+    answer, so just one body per task crosses the shuffle.
+    """
+    ok = usable(responses, feed)
+    cols = [c for c in ok.columns if c not in ("seq", "label")]
+    top = ok.agg(F.max(F.struct("seq", *cols)).alias("_top"))
+    return top.where(F.col("_top").isNotNull()).select("_top.*")
+
+
+def _exploded(responses: DataFrame, feed: str, element_schema: str, *keep: str, latest_only: bool = False) -> DataFrame:
     """Usable answers of a feed, one row per array element with its 0-based ``pos``."""
+    answers = latest_usable(responses, feed) if latest_only else usable(responses, feed)
     return (
-        usable(responses, feed)
-        .select(*keep, F.posexplode(_elements(F.col("body"))).alias("pos", "element"))
+        answers.select(*keep, F.posexplode(_elements(F.col("body"))).alias("pos", "element"))
         .withColumn("rec", F.from_json(F.col("element"), element_schema))
         .drop("element")
     )
@@ -168,10 +182,13 @@ def read_declarations(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_arrivals(responses: DataFrame) -> DataFrame:
-    """One row per listed arrival of a usable port-wide arrival list, repeats included."""
+def read_arrivals(responses: DataFrame, latest_only: bool = False) -> DataFrame:
+    """One row per listed arrival of a usable port-wide arrival list, repeats included.
+
+    With ``latest_only``, only the list of the latest usable answer is read.
+    """
     vp = F.col("rec.vesselParticulars")
-    return _exploded(responses, ARRIVALS, ARRIVAL_ELEMENT, "seq").select(
+    return _exploded(responses, ARRIVALS, ARRIVAL_ELEMENT, "seq", latest_only=latest_only).select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         imo_from_text(vp["imoNumber"]).alias("imo"),
@@ -184,10 +201,13 @@ def read_arrivals(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_departures(responses: DataFrame) -> DataFrame:
-    """One row per listed departure of a usable port-wide departure list, repeats included."""
+def read_departures(responses: DataFrame, latest_only: bool = False) -> DataFrame:
+    """One row per listed departure of a usable port-wide departure list, repeats included.
+
+    With ``latest_only``, only the list of the latest usable answer is read.
+    """
     vp = F.col("rec.vesselParticulars")
-    return _exploded(responses, DEPARTURES, DEPARTURE_ELEMENT, "seq").select(
+    return _exploded(responses, DEPARTURES, DEPARTURE_ELEMENT, "seq", latest_only=latest_only).select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         imo_from_text(vp["imoNumber"]).alias("imo"),

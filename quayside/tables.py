@@ -34,6 +34,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer splits than the cluster has.
+
+    A large input already arrives in many splits and is returned unchanged. A small one
+    (one file with one row group gives one split) would leave all JSON and CSV parsing to
+    one task; a round-robin repartition of that small input costs little. Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy access to the raw tables stored as ``<base_dir>/<name>.parquet``."""
 
@@ -42,7 +56,7 @@ class Tables:
         self.base_dir = base_dir
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.base_dir, name))
+        return spread(self.spark.read.parquet(table_path(self.base_dir, name)))
 
     @property
     def responses(self) -> DataFrame:

@@ -72,7 +72,7 @@ def test_schedule_pairs_every_arrival_with_every_departure(spark):
         (1, "arrivals", "2025-06-01 08:00/99", 200, json.dumps([arr("9000001"), arr("9000001")])),
         (2, "departures", "2025-06-01 08:00/99", 200, json.dumps([dep("9000001")] * 3 + [dep("9000002")])),
     ])
-    rows = schedule.port_schedule(rs.read_arrivals(r), rs.read_departures(r)).collect()
+    rows = schedule.port_schedule(rs.read_arrivals(r, latest_only=True), rs.read_departures(r, latest_only=True)).collect()
     assert len([x for x in rows if x.imo == 9000001]) == 6
     assert not [x for x in rows if x.imo == 9000002]
 
@@ -89,7 +89,7 @@ def _fleet(spark, auth_lon, auth_speed):
     ])
     snap = vessels.vessel_snapshot(latest.keep_last_positions(rs.read_positions(r)),
                                    latest.latest_declaration(rs.read_declarations(r)))
-    sched = schedule.port_schedule(rs.read_arrivals(r), rs.read_departures(r))
+    sched = schedule.port_schedule(rs.read_arrivals(r, latest_only=True), rs.read_departures(r, latest_only=True))
     a = vessels.ais_with_schedule(latest.latest_ais_fix(rs.read_ais(r)), sched)
     return vessels.fleet_by_vessel(a, snap).collect()
 
