@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import geo, latest
 from quayside.session import new_work_dir
@@ -56,4 +57,9 @@ def fleet_map_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     features = geo.map_features(_layers(t), read_zones(t.anchorages))
     work = new_work_dir(spark, "map-features")
     features.select("feature_json").write.text(f"{work}/features")
-    return features
+    written = spark.read.text(f"{work}/features").withColumnRenamed("value", "feature_json")
+    return written.select(
+        F.get_json_object("feature_json", "$.properties.kind").alias("kind"),
+        F.get_json_object("feature_json", "$.properties.id").alias("id"),
+        "feature_json",
+    )

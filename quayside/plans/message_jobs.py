@@ -169,15 +169,17 @@ def pull_request_outbox_job(spark: SparkSession, base_dir: str, default_provider
     outbox = exchange.pull_request_outbox(t.watch_requests, wl, t.tenants, default_provider)
     work = new_work_dir(spark, "pull-outbox")
     exchange.request_json(outbox).write.partitionBy("dataset").parquet(f"{work}/outbox")
-    return outbox
+    return spark.read.parquet(f"{work}/outbox").select(*outbox.columns)
 
 
 def load_position_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land usable position answers in a stored table (twice, to show a rerun adds nothing)."""
+    """Land usable position answers in a stored table; failed answers go to a side table.
+
+    Loading the same answers again adds nothing (see ``load_position_table``).
+    """
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "position-table")
     load_position_table(t.responses, f"{work}/positions", f"{work}/failed")
-    load_position_table(t.responses, f"{work}/positions", f"{work}/failed")
     return spark.read.parquet(f"{work}/positions").select(*rs.POSITION_COLUMNS)
 
 
@@ -206,7 +208,6 @@ def load_declaration_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "declaration-table")
     load_declaration_table(t.responses, f"{work}/declarations")
-    load_declaration_table(t.responses, f"{work}/declarations")
     return spark.read.parquet(f"{work}/declarations").select(*DECLARATION_TABLE_COLUMNS)
 
 

@@ -262,9 +262,29 @@ def eta_boards_by_request_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return vessels.per_request(wl, by_vessel)
 
 
-def vessel_map_snapshot_job(spark: SparkSession, base_dir: str, request_id: int | None = None) -> DataFrame:
+def vessel_map_snapshot_report(spark: SparkSession, base_dir: str, request_id: int | None = None) -> RequestReport:
+    """Joined authority snapshot of one request's vessels, read back from stored tables.
+
+    Parsed positions and per-answer latest declarations are landed as stored tables first
+    (idempotent appends), then the snapshot is built from those tables.
+    """
+    from quayside.plans.message_jobs import load_declaration_table, load_position_table
+    from quayside.session import new_work_dir
+
     t = Tables(spark, base_dir)
-    return watchlist.filter_watchlist(snapshot_of(t.responses), request_watchlist(t, request_id))
+    work = new_work_dir(spark, "vessel-tables")
+    load_position_table(t.responses, f"{work}/positions", f"{work}/failed")
+    load_declaration_table(t.responses, f"{work}/declarations")
+    stored_positions = spark.read.parquet(f"{work}/positions")
+    stored_picks = spark.read.parquet(f"{work}/declarations").where(F.col("imo").isNotNull())
+    latest_decl = latest.keep_last(stored_picks, ["imo"], [F.col("seq")])
+    snap = vessels.vessel_snapshot(latest.keep_last_positions(stored_positions), latest_decl)
+    rows = watchlist.filter_watchlist(snap, request_watchlist(t, request_id))
+    return RequestReport(rows, *_side_reports(t, request_id))
+
+
+def vessel_map_snapshot_job(spark: SparkSession, base_dir: str, request_id: int | None = None) -> DataFrame:
+    return vessel_map_snapshot_report(spark, base_dir, request_id).rows
 
 
 def report_page_job(
