@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,15 @@ def string_literal(c: Column) -> Column:
     """
     wrapped = F.to_json(F.array(c))
     return F.when(c.isNotNull(), F.regexp_replace(F.regexp_replace(wrapped, r"\A\[", ""), r"\]\z", ""))
+
+
+def with_parsed(df: DataFrame, **exprs: Column) -> DataFrame:
+    """``df`` plus columns computed exactly once per row.
+
+    Catalyst pushes filters below a projection by copying the projected expression into
+    the filter, so a filter on a field of parsed JSON would parse every body twice. A
+    generator output cannot be copied that way: ``inline`` over a one-element array
+    evaluates the expressions once and filters stay above it.
+    """
+    packed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))

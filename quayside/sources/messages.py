@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.jsonshape import is_object, is_one_json_value
+from quayside.functions.jsonshape import is_object, is_one_json_value, with_parsed
 from quayside.functions.rules import imo_from_text, normalized_email, wall_clock
 
 CURRENT_POSITION = "vessel_current_position"
@@ -98,7 +98,7 @@ def rejection_reason(tenant_id: Column, dataset: Column, body: Column, payload:
 
 def classify_messages(messages: DataFrame, tenants: DataFrame) -> DataFrame:
     """Every message row with ``tenant_id``, its parsed ``payload`` and a ``reason`` (or null)."""
-    routed = with_tenant(messages, tenants).withColumn("payload", payload_of(F.col("body")))
+    routed = with_parsed(with_tenant(messages, tenants), payload=payload_of(F.col("body")))
     return routed.withColumn(
         "reason", rejection_reason(F.col("tenant_id"), F.col("dataset"), F.col("body"), F.col("payload"))
     )
@@ -126,14 +126,16 @@ def _first_particulars(arr: Column) -> Column:
     return F.from_json(F.try_element_at(arr, F.lit(1)), PARTICULARS)
 
 
-def _last_item(schema: str) -> Column:
-    return F.from_json(F.try_element_at(F.col("payload"), F.lit(-1)), schema)
+def _last_items(classified: DataFrame, dataset: str, schema: str) -> DataFrame:
+    """Loadable messages of one dataset with their last payload item parsed once as ``it``."""
+    item = F.from_json(F.try_element_at(F.col("payload"), F.lit(-1)), schema)
+    rows = loadable(classified, dataset).select("tenant_id", "seq", "received_at", "payload")
+    return with_parsed(rows, it=item).drop("payload")
 
 
 def flatten_positions(classified: DataFrame) -> DataFrame:
     """Last payload item of each current-position message, first particulars; one row per seq."""
-    it = _last_item(POSITION_ITEM)
-    rows = loadable(classified, CURRENT_POSITION).select("tenant_id", "seq", "received_at", it.alias("it"))
+    rows = _last_items(classified, CURRENT_POSITION, POSITION_ITEM)
     vp = _first_particulars(F.col("it.vessel_particulars"))
     i = F.col("it")
     return rows.select(
@@ -163,8 +165,7 @@ def flatten_positions(classified: DataFrame) -> DataFrame:
 
 def flatten_movements(classified: DataFrame) -> DataFrame:
     """Last payload item of each movement message; an absent, null or "" end gives null."""
-    it = _last_item(MOVEMENT_ITEM)
-    rows = loadable(classified, MOVEMENT).select("tenant_id", "seq", "received_at", it.alias("it"))
+    rows = _last_items(classified, MOVEMENT, MOVEMENT_ITEM)
     vp = _first_particulars(F.col("it.vm_vessel_particulars"))
     i = F.col("it")
     return rows.select(
@@ -186,8 +187,7 @@ def flatten_movements(classified: DataFrame) -> DataFrame:
 
 def flatten_pilotage(classified: DataFrame) -> DataFrame:
     """Last payload item of each pilotage message."""
-    it = _last_item(PILOTAGE_ITEM)
-    rows = loadable(classified, PILOTAGE).select("tenant_id", "seq", "received_at", it.alias("it"))
+    rows = _last_items(classified, PILOTAGE, PILOTAGE_ITEM)
     i = F.col("it")
     return rows.select(
         "tenant_id", "seq", "received_at",
@@ -205,10 +205,11 @@ def flatten_pilotage(classified: DataFrame) -> DataFrame:
 
 def due_items(classified: DataFrame) -> DataFrame:
     """Every payload item of each due-to-arrive message, with its 0-based ``pos``."""
+    parsed = F.transform(F.col("payload"), lambda x: F.struct(x.alias("item"), F.from_json(x, DUE_ITEM).alias("it")))
     rows = loadable(classified, DUE_TO_ARRIVE).select(
-        "tenant_id", "seq", "received_at", F.posexplode(F.col("payload")).alias("pos", "item")
+        "tenant_id", "seq", "received_at", F.posexplode(parsed).alias("pos", "p")
     )
-    return rows.withColumn("pos", F.col("pos").cast("int")).withColumn("it", F.from_json(F.col("item"), DUE_ITEM))
+    return rows.select("tenant_id", "seq", "received_at", F.col("pos").cast("int").alias("pos"), "p.item", "p.it")
 
 
 def flatten_due_arrivals(classified: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.jsonshape import has_member, is_array, is_object, is_one_json_value
+from quayside.functions.jsonshape import has_member, is_array, is_object, is_one_json_value, with_parsed
 from quayside.functions.rules import (
     imo_from_number,
     imo_from_text,
@@ -112,9 +112,10 @@ def _elements(body: Column) -> Column:
 def read_positions(responses: DataFrame) -> DataFrame:
     """One typed fix per usable authority position answer, from its first element only."""
     first = F.try_element_at(_elements(F.col("body")), F.lit(1))
-    rec = F.from_json(first, POSITION_ELEMENT)
+    rec = F.col("rec")
     vp = rec["vesselParticulars"]
-    return usable(responses, AUTHORITY_POSITION).select(
+    parsed = with_parsed(usable(responses, AUTHORITY_POSITION), rec=F.from_json(first, POSITION_ELEMENT))
+    return parsed.select(
         "seq",
         "received_at",
         imo_from_text(vp["imoNumber"]).alias("imo"),
@@ -148,19 +149,16 @@ def latest_usable(responses: DataFrame, feed: str) -> DataFrame:
     answer, so just one body per task crosses the shuffle.
     """
     ok = usable(responses, feed)
-    cols = [c for c in ok.columns if c not in ("seq", "label")]
-    top = ok.agg(F.max(F.struct("seq", *cols)).alias("_top"))
+    top = ok.agg(F.max(F.struct("seq", "received_at", "body")).alias("_top"))
     return top.where(F.col("_top").isNotNull()).select("_top.*")
 
 
 def _exploded(responses: DataFrame, feed: str, element_schema: str, *keep: str, latest_only: bool = False) -> DataFrame:
     """Usable answers of a feed, one row per array element with its 0-based ``pos``."""
     answers = latest_usable(responses, feed) if latest_only else usable(responses, feed)
-    return (
-        answers.select(*keep, F.posexplode(_elements(F.col("body"))).alias("pos", "element"))
-        .withColumn("rec", F.from_json(F.col("element"), element_schema))
-        .drop("element")
-    )
+    # Elements are parsed inside the generator, so filters on their fields never re-parse.
+    parsed = F.transform(_elements(F.col("body")), lambda e: F.from_json(e, element_schema))
+    return answers.select(*keep, F.posexplode(parsed).alias("pos", "rec"))
 
 
 def read_declarations(responses: DataFrame) -> DataFrame:
@@ -251,10 +249,10 @@ def read_tracker_fixes(responses: DataFrame) -> DataFrame:
     """One fix per element of ``result`` of a usable tracker answer."""
     result = F.from_json(F.col("body"), "struct<result:array<string>>")["result"]
     r = F.col("rec")
+    parsed = F.transform(result, lambda e: F.from_json(e, TRACKER_ELEMENT))
     return (
         usable(responses, TRACKER)
-        .select("seq", F.posexplode(result).alias("pos", "element"))
-        .withColumn("rec", F.from_json(F.col("element"), TRACKER_ELEMENT))
+        .select("seq", F.posexplode(parsed).alias("pos", "rec"))
         .select(
             "seq",
             F.col("pos").cast("int").alias("pos"),
