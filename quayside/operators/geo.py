@@ -8,10 +8,11 @@ every zone, so the work grows with the points, not with points x zones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.geometry import cell_of, ring_contains
+from quayside.operators.ordinal import number_rows
 
 # Default grid cell edge in degrees (about 2.2 km at the equator).
 CELL_DEGREES = 0.02
@@ -82,13 +83,13 @@ def anchorage_roster(last_positions: DataFrame, zones: DataFrame) -> DataFrame:
 def assign_palette(fixes: DataFrame) -> DataFrame:
     """Tracker units numbered from 0 by first appearance (lowest seq, pos), with a colour.
 
-    The numbering window runs over one row per unit, never over the fixes.
+    First appearances are a map-side combined aggregate; the numbering is distributed
+    (``number_rows``), so neither step gathers the units in one task.
     """
     units = fixes.where(F.col("imei").isNotNull() & (F.col("imei") != F.lit("")))
     first = units.groupBy("imei").agg(F.min(F.struct("seq", "pos")).alias("_first"))
-    ordinal = (F.row_number().over(Window.orderBy("_first", "imei")) - 1).cast("bigint")
     palette = F.array(*[F.lit(c) for c in PALETTE])
-    numbered = first.withColumn("ordinal", ordinal)
+    numbered = number_rows(first, [F.col("_first"), F.col("imei")])
     return numbered.select(
         "imei", "ordinal", F.element_at(palette, (F.col("ordinal") % len(PALETTE) + 1).cast("int")).alias("colour")
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.rules import normalized_email
+from quayside.operators.ordinal import number_rows
 
 
 def registration_outcomes(signups: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def new_tenants(outcomes: DataFrame, tenants: DataFrame, created_at_col: str = "
                 signups: DataFrame | None = None) -> DataFrame:
     """Tenant rows for the ``added`` sign-ups, numbered after the highest existing id.
 
-    The numbering window runs over the added sign-ups of one registration batch only
-    (one row per new address), never over the tenant table.
+    New ids follow the highest existing id in sign-up order; the numbering is distributed
+    (``number_rows``), so no step gathers the sign-ups in one task.
     """
     added = outcomes.where(F.col("outcome") == F.lit("added"))
     if signups is not None:
@@ -36,8 +37,9 @@ def new_tenants(outcomes: DataFrame, tenants: DataFrame, created_at_col: str = "
     else:
         added = added.withColumn("created_at", F.current_timestamp())
     top = tenants.agg(F.coalesce(F.max("tenant_id"), F.lit(0)).alias("_top")).withColumn("_one", F.lit(1))
-    numbered = added.withColumn("_one", F.lit(1)).join(top, "_one").withColumn(
-        "tenant_id", F.col("_top") + F.row_number().over(Window.orderBy("seq"))
+    ranked = number_rows(added, [F.col("seq")], "_rank")
+    numbered = ranked.withColumn("_one", F.lit(1)).join(top, "_one").withColumn(
+        "tenant_id", F.col("_top") + F.col("_rank") + 1
     )
     return numbered.select(
         F.col("tenant_id").cast("bigint"), "email", "participant_id",
