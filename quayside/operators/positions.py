@@ -17,22 +17,29 @@ def latest_pushed_positions(positions: DataFrame) -> DataFrame:
 
 
 def positions_with_movements(latest: DataFrame, movements: DataFrame) -> DataFrame:
-    """Full outer join on (tenant, imo); a null imo never matches and keeps its own row."""
-    p = latest.alias("p")
-    m = movements.alias("m")
-    cond = (F.col("p.tenant_id") == F.col("m.tenant_id")) & (F.col("p.imo") == F.col("m.imo"))
-    return p.join(m, cond, "full").select(
-        F.coalesce(F.col("p.tenant_id"), F.col("m.tenant_id")).alias("tenant_id"),
-        F.coalesce(F.col("p.imo"), F.col("m.imo")).alias("imo"),
-        F.col("p.seq").alias("position_seq"),
-        F.col("p.fix_time").alias("fix_time"),
-        F.col("p.lat").alias("lat"),
-        F.col("p.lon").alias("lon"),
-        F.col("m.seq").alias("movement_seq"),
-        F.col("m.movement_type").alias("movement_type"),
-        F.col("m.start_time").alias("start_time"),
-        F.col("m.end_time").alias("end_time"),
-        F.col("m.location_from").alias("location_from"),
-        F.col("m.location_to").alias("location_to"),
-        F.col("m.status").alias("status"),
+    """Full outer join on (tenant, imo); a null imo never matches and keeps its own row.
+
+    Written as two one-sided joins instead of a sort-merge full outer join, which holds
+    every row of the current key in memory: movements (any number per vessel) left-join
+    the positions (one per key), and positions without any movement are found by an
+    anti join against the distinct movement keys (a map-side combined aggregate).
+    """
+    keys = ["tenant_id", "imo"]
+    p = latest.select(*keys, F.col("seq").alias("position_seq"), "fix_time", "lat", "lon")
+    m = movements.select(
+        *keys, F.col("seq").alias("movement_seq"), "movement_type", "start_time", "end_time",
+        "location_from", "location_to", "status",
     )
+    with_moves = m.join(p, keys, "left")
+    moved = m.where(F.col("imo").isNotNull()).select(*keys).distinct()
+    alone = p.join(moved, keys, "left_anti")
+    columns = [
+        "tenant_id", "imo", "position_seq", "fix_time", "lat", "lon", "movement_seq", "movement_type",
+        "start_time", "end_time", "location_from", "location_to", "status",
+    ]
+    return with_moves.select(*columns).unionByName(_with_nulls(alone, m, columns))
+
+
+def _with_nulls(alone: DataFrame, movements: DataFrame, columns: list[str]) -> DataFrame:
+    missing = [F.lit(None).cast(movements.schema[c].dataType).alias(c) for c in columns if c not in alone.columns]
+    return alone.select(*alone.columns, *missing).select(*columns)
