@@ -81,3 +81,14 @@ def hour_of(instant: Column) -> Column:
 def normalized_email(c: Column) -> Column:
     """Emails compare after removing outer blanks and lower-casing."""
     return F.lower(F.trim(c))
+
+
+def wall_seconds(ntz: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a timestamp_ntz read as UTC wall clock.
+
+    Built from the date and clock fields, so the session time zone plays no part.
+    """
+    return (
+        F.unix_date(F.to_date(ntz)).cast("bigint") * F.lit(86400)
+        + F.hour(ntz) * F.lit(3600) + F.minute(ntz) * F.lit(60) + F.second(ntz)
+    )

@@ -245,3 +245,21 @@ def stream_position_landing_job(spark: SparkSession, base_dir: str) -> DataFrame
     q = sj.start_position_landing(stream, f"{work}/tables", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/tables/positions").select(*rs.POSITION_COLUMNS)
+
+
+def quarantine_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected pushed messages per sender address, UTC day and reason."""
+    from quayside.operators.quality import quarantine_daily
+
+    t = Tables(spark, base_dir)
+    c = ms.classify_messages(t.messages, t.tenants)
+    rejected = c.where(F.col("reason").isNotNull()).select("seq", "email", "reason", "received_at").dropDuplicates(["seq"])
+    return quarantine_daily(rejected)
+
+
+def position_lag_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late authority and transponder fixes land, per feed and UTC day."""
+    from quayside.operators.quality import position_lag_daily
+
+    t = Tables(spark, base_dir)
+    return position_lag_daily(rs.read_positions(t.responses), rs.read_ais(t.responses, with_landing=True))

@@ -213,3 +213,7 @@ SELECT seq, pos, received_at, imo, name, call_sign, flag, location, grid,
   {purpose_labels_sql('purpose')} AS purpose_labels, agent, reported_arrival
 FROM declarations WHERE reported_arrival IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY seq ORDER BY reported_arrival DESC, pos ASC) = 1"""
+QUARANTINE_DAILY_SQL = _with(CLASSIFIED_CTE) + """
+SELECT lower(trim(email)) AS email, CAST(timezone('UTC', received_at) AS DATE) AS day, reason, count(*) AS messages
+FROM (SELECT DISTINCT seq, email, reason, received_at FROM classified WHERE reason IS NOT NULL)
+GROUP BY ALL"""

@@ -216,14 +216,16 @@ def read_departures(responses: DataFrame, latest_only: bool = False) -> DataFram
     )
 
 
-def read_ais(responses: DataFrame) -> DataFrame:
+def read_ais(responses: DataFrame, with_landing: bool = False) -> DataFrame:
     """One typed transponder fix per array element that holds an ``AIS`` object.
 
     Names and call signs are kept exactly as sent; times are read without any shift.
+    With ``with_landing`` the answer's ``received_at`` comes last.
     """
     a = F.col("rec.AIS")
+    landing = [F.col("received_at")] if with_landing else []
     return (
-        _exploded(responses, AIS, AIS_ELEMENT, "seq")
+        _exploded(responses, AIS, AIS_ELEMENT, "seq", "received_at")
         .where(a.isNotNull())
         .select(
             "seq",
@@ -241,6 +243,7 @@ def read_ais(responses: DataFrame) -> DataFrame:
             a["DISTANCE_REMAINING"].alias("distance_remaining"),
             utc_suffixed_time(a["TIMESTAMP"]).alias("fix_time_utc"),
             utc_suffixed_time(a["ETA"]).alias("eta_utc"),
+            *landing,
         )
     )
 
