@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB) for the map jobs.
+"""SQL statements (DuckDB) stating what the map jobs return.
 
 The containment test here pairs every fix with every zone edge, which is fine for a
-reference over test tables; the Spark job uses a grid-cell equi-join instead.
+statement run over test tables; the Spark job uses a grid-cell equi-join instead.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs over pushed messages, tenants and the exchange.
+"""SQL statements (DuckDB) stating what the jobs over pushed messages, tenants and the exchange return.
 
 Each constant states in plain SQL what one job returns, over tables registered as views
 under their own names; the tests compare them with the Spark jobs.

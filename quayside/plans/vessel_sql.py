@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs over pulled answers and watch requests.
+"""SQL statements (DuckDB) stating what the jobs over pulled answers and watch requests return.
 
 Each constant states in plain SQL what one job returns, over tables registered as views
 under their own names. The tests run these statements next to the Spark jobs and compare

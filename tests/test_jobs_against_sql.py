@@ -1,4 +1,5 @@
-"""Each job against its reference SQL (DuckDB) over the small tables and the odd copy.
+"""Each job against a SQL statement (DuckDB) of what it returns, over the small tables and
+the odd copy.
 
 The odd copy holds nulls, repeated rows and repeated keys.
 """
@@ -85,7 +86,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_sql(spark, name, folder):
     base = f"{data_root()}/{folder}"
     job, sql = CASES[name]
     assert_same(job(spark, base), duck(base), sql)
