@@ -6,14 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# JSON parsing as the text standard has it: no single-quoted strings (Spark's parser allows
+# them unless told not to); raw control characters and leading zeros are already refused.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def _with_sentinel(body: Column) -> Column:
+    # "[" body ",[]]": a parser that stops after the first complete value cannot reach the
+    # sentinel, so trailing text, a second value or a truncated value all show.
+    return F.concat(F.lit("["), body, F.lit(",[]]"))
+
+
 def is_one_json_value(body: Column) -> Column:
-    """True when the text is exactly one complete JSON value (empty text is not).
+    """True when the text is exactly one complete JSON value (empty text is not)."""
+    w = F.from_json(_with_sentinel(body), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(w) == 2) & (w[1] == F.lit("[]")), F.lit(False))
+
+
+def array_elements(body: Column) -> Column:
+    """Raw texts of the elements when the text is exactly one JSON array, else null.
 
-    Wrapping the text in brackets and counting the elements makes the tokenizer walk the
-    whole text: trailing garbage, a truncated value or a second value all fail.
+    Validity, shape and the elements come out of one parse of the text.
     """
-    n = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    return F.coalesce(n == 1, F.lit(False))
+    w = F.from_json(_with_sentinel(body), "array<array<string>>", STRICT_JSON)
+    return F.when((F.size(w) == 2) & (F.size(w[1]) == 0), w[0])
 
 
 def first_token(body: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.rules import imo_from_text
-from quayside.sources.responses import AUTHORITY_POSITION, OK, with_label
+from quayside.sources.responses import AUTHORITY_POSITION, usable
 
 
 def parse_watchlist(watch_requests: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def filter_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def found_vessels(responses: DataFrame) -> DataFrame:
     """Distinct ids with at least one usable authority position answer, by its pull key."""
-    ok = with_label(responses.where(F.col("feed") == F.lit(AUTHORITY_POSITION))).where(F.col("label") == F.lit(OK))
+    ok = usable(responses, AUTHORITY_POSITION)
     return ok.select(imo_from_text(F.col("key")).alias("imo")).where(F.col("imo").isNotNull()).distinct()
 
 

@@ -4,9 +4,9 @@ Each answer is one row of ``responses`` whose ``body`` is JSON text. Triage labe
 row from the top-level shape of its body only. The readers keep the rows labelled ``ok``
 for their feed and unpack the JSON with declared schemas.
 
-Readers parse a body as ``array<string>`` first and each element on its own: Spark's
-``from_json`` turns a whole array into null when one element does not fit a struct, while
-per-element parsing keeps the other elements.
+For the list feeds one strict parse of the body checks it and yields the raw element
+texts; each element is then parsed on its own with a declared schema, because Spark's
+``from_json`` turns a whole array into null when one element does not fit a struct.
 """
 
 from __future__ import annotations
@@ -14,7 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.jsonshape import has_member, is_array, is_object, is_one_json_value, with_parsed
+from quayside.functions.jsonshape import (
+    array_elements,
+    has_member,
+    is_array,
+    is_object,
+    is_one_json_value,
+    with_parsed,
+)
 from quayside.functions.rules import (
     imo_from_number,
     imo_from_text,
@@ -101,17 +108,23 @@ def triage_responses(responses: DataFrame) -> DataFrame:
 
 
 def usable(responses: DataFrame, feed: str) -> DataFrame:
-    """Answers of one feed labelled ``ok``. The feed filter reaches the Parquet scan."""
-    return with_label(responses.where(F.col("feed") == F.lit(feed))).where(F.col("label") == F.lit(OK))
-
+    """Answers of one feed that triage labels ``ok``; feed and status filters reach the scan.
 
-def _elements(body: Column) -> Column:
-    return F.from_json(body, "array<string>")
+    For the list feeds, ``ok`` means status 200 and a body that is exactly one non-empty
+    JSON array, so one parse both checks the body and yields its ``elements`` (raw element
+    texts), which the readers use without parsing the body again. Tracker answers are
+    objects and go through the full label.
+    """
+    rows = responses.where(F.col("feed") == F.lit(feed))
+    if feed == TRACKER:
+        return with_label(rows).where(F.col("label") == F.lit(OK))
+    parsed = with_parsed(rows.where(F.col("status") == 200), elements=array_elements(F.col("body")))
+    return parsed.where(F.col("elements").isNotNull() & (F.size("elements") > 0))
 
 
 def read_positions(responses: DataFrame) -> DataFrame:
     """One typed fix per usable authority position answer, from its first element only."""
-    first = F.try_element_at(_elements(F.col("body")), F.lit(1))
+    first = F.try_element_at(F.col("elements"), F.lit(1))
     rec = F.col("rec")
     vp = rec["vesselParticulars"]
     parsed = with_parsed(usable(responses, AUTHORITY_POSITION), rec=F.from_json(first, POSITION_ELEMENT))
@@ -146,10 +159,10 @@ def latest_usable(responses: DataFrame, feed: str) -> DataFrame:
     """The usable answer of a feed with the highest ``seq`` (no row when there is none).
 
     One aggregate of ``max(struct(seq, ...))``: each map task keeps only its own latest
-    answer, so just one body per task crosses the shuffle.
+    answer, so just one element list per task crosses the shuffle.
     """
     ok = usable(responses, feed)
-    top = ok.agg(F.max(F.struct("seq", "received_at", "body")).alias("_top"))
+    top = ok.agg(F.max(F.struct("seq", "received_at", "elements")).alias("_top"))
     return top.where(F.col("_top").isNotNull()).select("_top.*")
 
 
@@ -157,7 +170,7 @@ def _exploded(responses: DataFrame, feed: str, element_schema: str, *keep: str,
     """Usable answers of a feed, one row per array element with its 0-based ``pos``."""
     answers = latest_usable(responses, feed) if latest_only else usable(responses, feed)
     # Elements are parsed inside the generator, so filters on their fields never re-parse.
-    parsed = F.transform(_elements(F.col("body")), lambda e: F.from_json(e, element_schema))
+    parsed = F.transform(F.col("elements"), lambda e: F.from_json(e, element_schema))
     return answers.select(*keep, F.posexplode(parsed).alias("pos", "rec"))
 
 

@@ -18,5 +18,6 @@ def test_vessel_jobs_stay_in_the_jvm_and_never_pair_all_rows(spark, small_dir):
 
 def test_feed_filter_and_columns_reach_the_parquet_scan(spark, small_dir):
     text = plan_text(vessel_jobs.read_positions_job(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,authority_position)]" in text
+    pushed = text[text.index("PushedFilters: ["):].split("]")[0]
+    assert "EqualTo(feed,authority_position)" in pushed and "EqualTo(status,200)" in pushed
     assert "ReadSchema: struct<seq:bigint,feed:string,status:int,body:string,received_at:timestamp>" in text
