@@ -59,6 +59,16 @@ def string_literal(c: Column) -> Column:
     return F.when(c.isNotNull(), F.regexp_replace(F.regexp_replace(wrapped, r"\A\[", ""), r"\]\z", ""))
 
 
+def object_member_list(body: Column, member: str) -> Column:
+    """Raw texts of ``member``'s elements when the text is exactly one JSON object whose
+    ``member`` is an array; null otherwise (invalid text, not an object, member missing,
+    null or not an array). One parse does the check and the extraction.
+    """
+    wrapped = F.concat(F.lit("["), body, F.lit(",{}]"))
+    w = F.from_json(wrapped, f"array<struct<`{member}`:array<string>>>", STRICT_JSON)
+    return F.when((F.size(w) == 2) & w[0].isNotNull(), w[0][member])
+
+
 def with_parsed(df: DataFrame, **exprs: Column) -> DataFrame:
     """``df`` plus columns computed exactly once per row.
 

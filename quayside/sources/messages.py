@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.jsonshape import is_object, is_one_json_value, with_parsed
+from quayside.functions.jsonshape import object_member_list, with_parsed
 from quayside.functions.rules import imo_from_text, normalized_email, wall_clock
 
 CURRENT_POSITION = "vessel_current_position"
@@ -81,17 +81,17 @@ def with_tenant(messages: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def payload_of(body: Column) -> Column:
-    """The ``payload`` member as raw item texts, null unless it is an array."""
-    return F.from_json(body, "struct<payload:array<string>>")["payload"]
+    """Raw item texts of ``payload`` when the body is one JSON object whose payload is an
+    array; null otherwise."""
+    return object_member_list(body, "payload")
 
 
-def rejection_reason(tenant_id: Column, dataset: Column, body: Column, payload: Column) -> Column:
+def rejection_reason(tenant_id: Column, dataset: Column, payload: Column) -> Column:
     """First reason a message cannot load, or null."""
-    well_formed = is_one_json_value(body) & is_object(body) & payload.isNotNull()
     return (
         F.when(tenant_id.isNull(), F.lit("unknown_tenant"))
         .when(~dataset.isin(*DATASETS), F.lit("unknown_dataset"))
-        .when(~well_formed, F.lit("malformed"))
+        .when(payload.isNull(), F.lit("malformed"))
         .when(F.size(payload) == 0, F.lit("empty_payload"))
     )
 
@@ -99,9 +99,7 @@ def rejection_reason(tenant_id: Column, dataset: Column, body: Column, payload:
 def classify_messages(messages: DataFrame, tenants: DataFrame) -> DataFrame:
     """Every message row with ``tenant_id``, its parsed ``payload`` and a ``reason`` (or null)."""
     routed = with_parsed(with_tenant(messages, tenants), payload=payload_of(F.col("body")))
-    return routed.withColumn(
-        "reason", rejection_reason(F.col("tenant_id"), F.col("dataset"), F.col("body"), F.col("payload"))
-    )
+    return routed.withColumn("reason", rejection_reason(F.col("tenant_id"), F.col("dataset"), F.col("payload")))
 
 
 def route_tenants(messages: DataFrame, tenants: DataFrame) -> DataFrame:
