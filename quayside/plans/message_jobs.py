@@ -83,7 +83,7 @@ def stream_latest_positions_job(spark: SparkSession, base_dir: str) -> DataFrame
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "latest-pushed-positions")
     rows = sj.latest_position_rows(sj.message_stream(spark, base_dir, glob="messages.parquet"), t.tenants)
-    q = sj.start_latest_state(rows, ["tenant_id", "imo"], [F.col("seq")], f"{work}/state", f"{work}/checkpoint")
+    q = sj.start_latest_state(rows, ["tenant_id", "imo"], ["seq"], f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
     return sj.read_latest_state(spark, f"{work}/state", ["tenant_id", "imo"], ["seq"], positions.LATEST_POSITION_COLUMNS)
 
@@ -219,7 +219,7 @@ def _latest_from_responses(spark, base_dir, name, reader, keys, order, columns):
         rows = rows.where(F.col("imo").isNotNull())
     else:
         rows = rows.where(F.col("imei").isNotNull() & (F.col("imei") != F.lit("")))
-    q = sj.start_latest_state(rows, keys, [F.col(o) for o in order], f"{work}/state", f"{work}/checkpoint")
+    q = sj.start_latest_state(rows, keys, order, f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
     return sj.read_latest_state(spark, f"{work}/state", keys, order, columns)
 

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from quayside.operators import tenants as tn
@@ -43,7 +45,8 @@ def test_message_ingest_survives_a_restart_without_loss_or_repeats(spark):
     assert rows(quarantined, ["seq", "reason"]) == rows(ms.message_quarantine(msgs, tenants), ["seq", "reason"])
 
 
-def test_latest_state_stream_equals_batch_after_restart(spark):
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_latest_state_stream_equals_batch_after_restart(spark, compact_every):
     base = f"{data_root()}/odd"
     resp = spark.read.parquet(f"{base}/responses.parquet")
     work = tempfile.mkdtemp(prefix="quayside-test-")
@@ -53,7 +56,7 @@ def test_latest_state_stream_equals_batch_after_restart(spark):
 
     def run():
         stream = rs.read_positions(sj.response_stream(spark, src, files_per_batch=1)).where(F.col("imo").isNotNull())
-        sj.start_latest_state(stream, ["imo"], [F.col("seq")], state, chk).awaitTermination()
+        sj.start_latest_state(stream, ["imo"], ["seq"], state, chk, compact_every=compact_every).awaitTermination()
 
     run()
     # Older answers land late: they must not replace newer ones.
