@@ -30,6 +30,11 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry whole JSON bodies or CSV files: parsing them is the bulk of the
+# work, so a small scan of them is worth spreading over every core.
+TEXT_HEAVY = {"responses", "messages", "trade_files"}
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -56,7 +61,8 @@ class Tables:
         self.base_dir = base_dir
 
     def read(self, name: str) -> DataFrame:
-        return spread(self.spark.read.parquet(table_path(self.base_dir, name)))
+        df = self.spark.read.parquet(table_path(self.base_dir, name))
+        return spread(df) if name in TEXT_HEAVY else df
 
     @property
     def responses(self) -> DataFrame:
