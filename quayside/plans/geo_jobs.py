@@ -63,3 +63,13 @@ def fleet_map_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.get_json_object("feature_json", "$.properties.id").alias("id"),
         "feature_json",
     )
+
+
+def zone_dwell_times_job(spark: SparkSession, base_dir: str, bucket_minutes: int = 1440) -> DataFrame:
+    """Visits of vessels to anchorage zones, from all authority fixes placed in zones."""
+    from quayside.operators.dwell import zone_visits
+
+    t = Tables(spark, base_dir)
+    fixes = rs.read_positions(t.responses).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    placed = geo.place_in_zones(fixes.select("seq", "imo", "fix_time", "lat", "lon"), read_zones(t.anchorages))
+    return zone_visits(placed, bucket_minutes)
