@@ -25,16 +25,19 @@ REPORT_ORDER = [
 # ---------------------------------------------------------------- shared building blocks
 
 
-def chosen_request(watch_requests: DataFrame, request_id: int | None) -> DataFrame:
-    """A one-row DataFrame with the requested id, or the lowest id when none is given."""
-    if request_id is None:
-        return watch_requests.agg(F.min("request_id").alias("request_id"))
-    return watch_requests.select("request_id").where(F.col("request_id") == F.lit(request_id)).distinct()
+def chosen_requests(watch_requests: DataFrame, request_id: int | None) -> DataFrame:
+    """The watch request with ``request_id``, or the one with the lowest id when none is given.
+
+    A given id is a literal filter that reaches the Parquet scan.
+    """
+    if request_id is not None:
+        return watch_requests.where(F.col("request_id") == F.lit(request_id))
+    lowest = watch_requests.agg(F.min("request_id").alias("request_id"))
+    return watch_requests.join(lowest, "request_id", "left_semi")
 
 
 def request_watchlist(t: Tables, request_id: int | None) -> DataFrame:
-    parsed = watchlist.parse_watchlist(t.watch_requests)
-    return watchlist.watchlists(parsed).join(chosen_request(t.watch_requests, request_id), "request_id", "left_semi")
+    return watchlist.watchlists(watchlist.parse_watchlist(chosen_requests(t.watch_requests, request_id)))
 
 
 def schedule_of(resp: DataFrame) -> DataFrame:
@@ -208,9 +211,7 @@ class RequestReport:
 
 
 def _side_reports(t: Tables, request_id: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    parsed = watchlist.parse_watchlist(t.watch_requests)
-    chosen = chosen_request(t.watch_requests, request_id)
-    mine = parsed.join(chosen, "request_id", "left_semi")
+    mine = watchlist.parse_watchlist(chosen_requests(t.watch_requests, request_id))
     missing = watchlist.missing_vessels(mine, t.responses)
     invalid = mine.where(~F.col("valid")).select("request_id", "token")
     failed = rs.triage_responses(t.responses).where(F.col("label") != F.lit(rs.OK))
