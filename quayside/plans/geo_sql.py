@@ -67,3 +67,17 @@ SELECT 'tracker' AS kind, t.imei AS id, t.device_name AS name, t.lat, t.lon, t.d
 FROM last_trackers t LEFT JOIN coloured c USING (imei)
 UNION ALL
 SELECT 'vessel', CAST(imo AS VARCHAR), name, lat, lon, heading, fix_time, 'green' FROM last_positions"""
+ZONE_DWELL_TIMES_SQL = _with(TRIAGE_CTE, POSITIONS_CTE, ZONES_CTE) + """,
+pts AS (SELECT seq AS key, seq, imo, fix_time, lat, lon FROM positions
+        WHERE lat IS NOT NULL AND lon IS NOT NULL AND imo IS NOT NULL AND fix_time IS NOT NULL),""" + _placed(
+    "pts"
+)[1:] + """,
+fixes AS (SELECT pts.imo, pts.seq, pts.fix_time, placed.zone FROM pts LEFT JOIN placed ON pts.key = placed.key),
+marked AS (
+  SELECT *, CASE WHEN lag(seq) OVER w IS NOT NULL AND lag(zone) OVER w IS NOT DISTINCT FROM zone THEN 0 ELSE 1 END AS new
+  FROM fixes WINDOW w AS (PARTITION BY imo ORDER BY fix_time, seq)
+),
+runs AS (SELECT *, sum(new) OVER (PARTITION BY imo ORDER BY fix_time, seq ROWS UNBOUNDED PRECEDING) AS run FROM marked)
+SELECT imo, any_value(zone) AS zone, min(fix_time) AS entered, max(fix_time) AS "left", count(*) AS fixes,
+  epoch(max(fix_time) - min(fix_time)) / 60.0 AS dwell_minutes
+FROM runs GROUP BY imo, run HAVING any_value(zone) IS NOT NULL"""

@@ -81,6 +81,8 @@ CASES = {
     "anchorage_roster": (geo_jobs.anchorage_roster_job, geo_sql.ANCHORAGE_ROSTER_SQL),
     "assign_palette": (geo_jobs.assign_palette_job, geo_sql.ASSIGN_PALETTE_SQL),
     "union_fleet_layers": (geo_jobs.union_fleet_layers_job, geo_sql.UNION_FLEET_LAYERS_SQL),
+    "zone_dwell_times": (geo_jobs.zone_dwell_times_job, geo_sql.ZONE_DWELL_TIMES_SQL),
+    "quarantine_daily": (message_jobs.quarantine_daily_job, message_sql.QUARANTINE_DAILY_SQL),
 }
 
 
