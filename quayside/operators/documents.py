@@ -78,9 +78,23 @@ def _leaf_and_parent(header: Column) -> Column:
     return F.coalesce(F.arrays_overlap(header, all_prefixes), F.lit(False))
 
 
+# A quoted header may span lines; its record is taken from a prefix of this many characters.
+HEADER_PREFIX = 1 << 20
+
+
+def header_text(content: Column) -> Column:
+    """The part of a file that holds its first CSV record, so only that goes to Python.
+
+    Without a quote character the first record is exactly the first line; otherwise a
+    prefix long enough for any header is used.
+    """
+    first_line = F.substring_index(content, "\n", 1)
+    return F.when(~first_line.contains('"'), first_line).otherwise(F.substring(content, 1, HEADER_PREFIX))
+
+
 def with_classification(trade_files: DataFrame) -> DataFrame:
     """Files with their header, ``doc_type``, ``reason``, ``accepted`` and ``numeric_fields``."""
-    files = trade_files.withColumn("header", csv_header(F.col("content")))
+    files = trade_files.withColumn("header", csv_header(header_text(F.col("content"))))
     doc_type = _doc_type(F.col("header"))
     reason = (
         F.when(~F.col("path").endswith(".csv"), F.lit("not_csv"))
