@@ -27,16 +27,22 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "qua
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there. Only when the session has none (local runs and
-    tests) do we create a fresh local folder and register it.
+    A cluster names a shared folder there; without one a cluster job stops rather than
+    write to one machine's disk. Only a local session (single-machine runs and tests) gets
+    a fresh local folder registered when none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="quayside-checkpoints-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    return current
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on a shared file system; "
+            "stored tables, stream checkpoints and lineage cuts are written there"
+        )
+    current = tempfile.mkdtemp(prefix="quayside-checkpoints-")
+    sc.setCheckpointDir(current)
+    return sc.getCheckpointDir() or current
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
