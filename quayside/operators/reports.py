@@ -55,3 +55,13 @@ def report_search(df: DataFrame, text: str) -> DataFrame:
             any_cell = any_cell | F.coalesce(cell.contains(F.lit(w)), F.lit(False))
         cond = cond & any_cell
     return df.where(cond)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Stack batches by column name; duplicates stay and missing columns become null."""
+    if not batches:
+        raise ValueError("no batches to stack")
+    stacked = batches[0]
+    for b in batches[1:]:
+        stacked = stacked.unionByName(b, allowMissingColumns=True)
+    return stacked

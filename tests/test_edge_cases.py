@@ -197,3 +197,12 @@ def test_due_arrivals_take_every_item(spark):
     msgs = _messages(spark, [(7, "ops@x.example", "vessel_due_to_arrive", json.dumps({"payload": items}))])
     got = sorted((r.pos, r.due_time) for r in ms.ingest_due_arrivals(msgs, tenants).collect())
     assert got == [(0, dt.datetime(2025, 6, 5, 16, 30)), (1, dt.datetime(2025, 6, 5, 17, 0))]
+
+
+def test_union_batches_keeps_duplicates_and_fills_missing_columns(spark):
+    from quayside.operators.reports import union_batches
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "seq bigint, v string")
+    b = spark.createDataFrame([("y", 2)], "w string, seq bigint")
+    got = sorted((r.seq, r.v, r.w) for r in union_batches(a, b).collect())
+    assert got == [(1, "x", None), (1, "x", None), (2, None, "y")]
