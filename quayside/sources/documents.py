@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -33,10 +34,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK = 20000
 
 
+_LONE_CR = re.compile(r"\r(?!\n)")
+
+
 def _records(content: str | None) -> Iterator[list[str]]:
+    """CSV records of a file; a record ends at LF or CRLF, never at a lone CR.
+
+    Python's reader also ends records at a lone CR, so lone CRs are swapped for a character
+    the text does not hold and put back in each cell.
+    """
     if content is None:
         return iter(())
-    return csv.reader(io.StringIO(content, newline=""))
+    if not _LONE_CR.search(content):
+        return csv.reader(io.StringIO(content, newline=""))
+    mark = next(chr(c) for c in range(0xE000, 0xF8FF) if chr(c) not in content)
+    reader = csv.reader(io.StringIO(_LONE_CR.sub(mark, content), newline=""))
+    return ([cell.replace(mark, "\r") for cell in rec] for rec in reader)
 
 
 def _first_record(content: str | None) -> list[str]:

@@ -130,3 +130,12 @@ def test_envelopes_wrap_each_row_and_drop_empty_members(spark):
     assert env["participants"] == [{}] and "parent_node_id" not in env and env["parent_node_type"] == "PACKAGE"
     absent = spark.createDataFrame([], "recipient_id string")
     assert docs.push_envelopes(t, absent, "k").count() == 0
+
+
+def test_a_lone_carriage_return_stays_inside_its_cell(spark):
+    # Made-up file: a lone CR inside an unquoted cell, CRLF and LF record ends.
+    content = "bsc_vessel_nm,bsc_confirmation_no\r\nA\rB,C1\nD,C2\r\n"
+    t = spark.createDataFrame([("/x/a.csv", None, content)], "path string, modified_at timestamp, content string")
+    got = sorted((r.row_no, r.field, r.value) for r in read_trade_documents(t).collect())
+    assert got == [(1, "bsc_confirmation_no", "C1"), (1, "bsc_vessel_nm", "A\rB"),
+                   (2, "bsc_confirmation_no", "C2"), (2, "bsc_vessel_nm", "D")]
