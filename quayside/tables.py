@@ -39,16 +39,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# A scan with at most this many splits is small (splits hold up to
+# spark.sql.files.maxPartitionBytes, 128 MB by default), so spreading it costs little.
+SMALL_SCAN_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than the cluster has.
+    """Spread a small scan over every core.
 
-    A large input already arrives in many splits and is returned unchanged. A small one
-    (one file with one row group gives one split) would leave all JSON and CSV parsing to
-    one task; a round-robin repartition of that small input costs little. Filters and
-    column pruning still reach the scan below the repartition.
+    One file with one row group gives one split, which would leave all JSON and CSV
+    parsing to one task. A scan with few splits (at most ``SMALL_SCAN_SPLITS``) and fewer
+    than the cluster's cores is repartitioned round-robin; that moves little data. Any
+    larger scan is returned unchanged, so a big input is never shuffled before parsing.
+    Filters and column pruning still reach the scan below the repartition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= SMALL_SCAN_SPLITS:
         return df.repartition(cores)
     return df
 
