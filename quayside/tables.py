@@ -42,6 +42,9 @@ def table_path(base_dir: str, name: str) -> str:
 # A scan with at most this many splits is small (splits hold up to
 # spark.sql.files.maxPartitionBytes, 128 MB by default), so spreading it costs little.
 SMALL_SCAN_SPLITS = 16
+# Upper bound on the tasks a spread scan is cut into, so a small input on a large cluster
+# does not turn into thousands of tiny tasks.
+SPREAD_MAX_TASKS = 512
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits < cores and splits <= SMALL_SCAN_SPLITS:
-        return df.repartition(cores)
+        return df.repartition(min(cores, SPREAD_MAX_TASKS))
     return df
 
 
