@@ -365,3 +365,21 @@ VESSEL_MAP_SNAPSHOT_SQL = _with(*_VESSEL, WATCHLIST_CTE) + f"""
 SELECT v.* FROM snapshot v WHERE v.imo IN (SELECT imo FROM watch WHERE request_id = {_FIRST_REQUEST})"""
 FILTER_WATCHLIST_SQL = _with(TRIAGE_CTE, POSITIONS_CTE, WATCHLIST_CTE) + f"""
 SELECT p.* FROM positions p WHERE p.imo IN (SELECT imo FROM watch WHERE request_id = {_FIRST_REQUEST})"""
+_LATEST_ARRIVALS_START = """
+(SELECT strptime(split_part(arg_max(key, seq), '/', 1), '%Y-%m-%d %H:%M')
+ FROM triage WHERE feed = 'arrivals' AND label = 'ok')"""
+FILTER_HORIZON_SQL = _with(TRIAGE_CTE, ARRIVALS_CTE) + f"""
+SELECT * FROM arrivals
+WHERE eta_authority >= {_LATEST_ARRIVALS_START}
+  AND eta_authority < {_LATEST_ARRIVALS_START} + INTERVAL 99 HOUR"""
+_BOARD_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in ("imo", "eta_authority", "etd_authority", "eta_ais", "fix_time", "name", "call_sign", "flag",
+              "destination_ais", "speed")
+)
+REPORT_PAGE_SQL = _with(*_VESSEL, WATCHLIST_CTE, BOARD_CTE) + f""",
+mine AS (SELECT b.* FROM board b WHERE b.imo IN (SELECT imo FROM watch WHERE request_id = {_FIRST_REQUEST}))
+SELECT CAST(row_number() OVER (ORDER BY {_BOARD_ORDER}) AS BIGINT) AS row_no, * FROM mine
+QUALIFY row_no <= 10"""
+REPORT_SEARCH_SQL = ETA_BOARD_SQL
+BOARD_CSV_EXPORT_SQL = ETA_BOARD_SQL

@@ -82,6 +82,11 @@ CASES = {
     "assign_palette": (geo_jobs.assign_palette_job, geo_sql.ASSIGN_PALETTE_SQL),
     "union_fleet_layers": (geo_jobs.union_fleet_layers_job, geo_sql.UNION_FLEET_LAYERS_SQL),
     "zone_dwell_times": (geo_jobs.zone_dwell_times_job, geo_sql.ZONE_DWELL_TIMES_SQL),
+    "filter_horizon": (vessel_jobs.filter_horizon_job, vessel_sql.FILTER_HORIZON_SQL),
+    "report_page": (vessel_jobs.report_page_job, vessel_sql.REPORT_PAGE_SQL),
+    "report_search": (vessel_jobs.report_search_job, vessel_sql.REPORT_SEARCH_SQL),
+    "board_csv_export": (vessel_jobs.board_csv_export_job, vessel_sql.BOARD_CSV_EXPORT_SQL),
+    "refresh_tenant_snapshot": (message_jobs.refresh_tenant_snapshot_job, message_sql.REFRESH_TENANT_SNAPSHOT_SQL),
     "quarantine_daily": (message_jobs.quarantine_daily_job, message_sql.QUARANTINE_DAILY_SQL),
 }
 
