@@ -317,7 +317,7 @@ VALIDATE_IDS_SQL = f"""
 SELECT key, {_imo('key')} AS imo, {_imo('key')} IS NOT NULL AS valid
 FROM (SELECT DISTINCT key FROM responses WHERE feed IN ('authority_position', 'declaration'))"""
 FEED_HEALTH_HOURLY_SQL = _with(TRIAGE_CTE) + """
-SELECT feed, date_trunc('hour', received_at) AS hour, label, count(*) AS responses
+SELECT feed, timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour, label, count(*) AS responses
 FROM triage GROUP BY ALL"""
 RETRIED_RESPONSES_SQL = """
 SELECT feed, key, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq
