@@ -110,13 +110,16 @@ def refresh_tenant_snapshot_job(
     path = f"{work}/positions"
     rows.write.partitionBy("tenant_id").parquet(path)
     stored = read_stored(spark, path, rows.schema)
-    if tenant_id is None or cutoff is None:
-        first_tenant, last_landing = stored.agg(F.min("tenant_id"), F.max("received_at")).first()
-        tenant_id = first_tenant if tenant_id is None else tenant_id
-        cutoff = (last_landing - dt.timedelta(days=7)) if cutoff is None else cutoff
+    first_tenant, last_landing = stored.agg(F.min("tenant_id"), F.max(F.unix_seconds("received_at"))).first()
+    tenant_id = first_tenant if tenant_id is None else tenant_id
     if tenant_id is None:
         return stored.select(*ms.POSITION_COLUMNS)
-    batch = rows.where((F.col("tenant_id") == F.lit(tenant_id)) & (F.col("received_at") >= F.lit(cutoff)))
+    if cutoff is None:
+        # Exactly seven times 24 hours before the latest landing, in epoch seconds.
+        since = F.unix_seconds(F.col("received_at")) >= F.lit(last_landing - 7 * 86400)
+    else:
+        since = F.col("received_at") >= F.lit(cutoff)
+    batch = rows.where((F.col("tenant_id") == F.lit(tenant_id)) & since)
     refresh_tenant_snapshot(spark, path, rows.schema, tenant_id, batch)
     return read_stored(spark, path, rows.schema).select(*ms.POSITION_COLUMNS)
 

@@ -218,6 +218,6 @@ SELECT lower(trim(email)) AS email, CAST(timezone('UTC', received_at) AS DATE) A
 FROM (SELECT DISTINCT seq, email, reason, received_at FROM classified WHERE reason IS NOT NULL)
 GROUP BY ALL"""
 REFRESH_TENANT_SNAPSHOT_SQL = _with(CLASSIFIED_CTE, PUSHED_POSITIONS_CTE) + """,
-bounds AS (SELECT min(tenant_id) AS t, max(received_at) - INTERVAL 7 DAY AS c FROM pushed_positions)
+bounds AS (SELECT min(tenant_id) AS t, max(received_at) - INTERVAL 168 HOUR AS c FROM pushed_positions)
 SELECT p.* FROM pushed_positions p, bounds
 WHERE p.tenant_id <> bounds.t OR p.received_at >= bounds.c"""
