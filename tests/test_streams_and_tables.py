@@ -113,3 +113,22 @@ def test_registration_rerun_adds_nothing(spark):
     assert grown.select("tenant_id").distinct().count() == grown.count()
     again = tn.registration_outcomes(signups, grown)
     assert again.where(F.col("outcome") == "added").count() == 0
+
+
+def test_position_landing_survives_a_restart_and_sets_failures_aside(spark):
+    base = f"{data_root()}/odd"
+    resp = spark.read.parquet(f"{base}/responses.parquet")
+    work = tempfile.mkdtemp(prefix="quayside-test-")
+    src, out, chk = f"{work}/src", f"{work}/out", f"{work}/chk"
+    cut = resp.approxQuantile("seq", [0.5], 0.0)[0]
+    resp.where(F.col("seq") <= cut).repartition(2).write.parquet(src)
+    sj.start_position_landing(sj.response_stream(spark, src, files_per_batch=1), out, chk).awaitTermination()
+    # The second half lands after a restart, together with a replay of some first-half answers.
+    resp.where(F.col("seq") > cut).unionByName(resp.where(F.col("seq") <= cut).limit(40)).repartition(2) \
+        .write.mode("append").parquet(src)
+    sj.start_position_landing(sj.response_stream(spark, src, files_per_batch=1), out, chk).awaitTermination()
+    stored = spark.read.parquet(f"{out}/positions").select(*rs.POSITION_COLUMNS)
+    assert rows(stored, rs.POSITION_COLUMNS) == rows(rs.read_positions(resp), rs.POSITION_COLUMNS)
+    failed = spark.read.parquet(f"{out}/failed").select("seq", "label")
+    want = rs.triage_responses(resp).where((F.col("feed") == "authority_position") & (F.col("label") != "ok"))
+    assert rows(failed, ["seq", "label"]) == rows(want, ["seq", "label"])
