@@ -20,11 +20,6 @@ _PLAIN_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
-def trim_blanks(c: Column) -> Column:
-    """Remove outer blanks (spaces)."""
-    return F.trim(c)
-
-
 def imo_from_text(c: Column) -> Column:
     """IMO rule: text with outer blanks removed that is exactly 7 ASCII digits, as bigint."""
     t = F.trim(c)

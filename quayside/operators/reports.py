@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, TimestampType
 
 
 def report_page(df: DataFrame, order: Sequence[str], page: int, size: int) -> DataFrame:
@@ -34,8 +34,6 @@ def _as_text(df: DataFrame, name: str) -> Column:
         # Spark prints 1.0E7 for large and small doubles; write those through a decimal.
         plain = F.regexp_replace(F.regexp_replace(F.format_number(c, 12).cast("string"), ",", ""), r"\.?0+\z", "")
         return F.when((F.abs(c) >= 1e7) | ((F.abs(c) < 1e-3) & (c != 0)), plain).otherwise(c.cast("string"))
-    if isinstance(t, NumericType):
-        return c.cast("string")
     return c.cast("string")
 
 
