@@ -96,3 +96,15 @@ def test_jobs_without_fixed_output_run_on_odd_rows(spark):
         assert df.count() > 0
     labels = geo_jobs.label_rows_job(spark, ODD).where("kind = 'vessel'").first()
     assert labels.title.endswith(")") and "name: " not in labels.label and "call_sign: " not in labels.label
+
+
+def test_fleet_picture_side_reports(spark):
+    report = vessel_jobs.fleet_picture_report(spark, ODD, request_id=None)
+    first = spark.read.parquet(f"{ODD}/watch_requests.parquet").agg(F.min("request_id")).first()[0]
+    missing = {(r.request_id, r.imo) for r in report.missing.collect()}
+    every = {(r.request_id, r.imo) for r in vessel_jobs.missing_vessels_job(spark, ODD).collect()}
+    assert missing == {m for m in every if m[0] == first}
+    parsed = vessel_jobs.parse_watchlist_job(spark, ODD).where((F.col("request_id") == first) & ~F.col("valid"))
+    assert {r.token for r in report.invalid_tokens.collect()} == {r.token for r in parsed.collect()}
+    labels = {r.label for r in report.failed_responses.collect()}
+    assert labels and "ok" not in labels
