@@ -37,9 +37,8 @@ def wall_clock(c: Column) -> Column:
     A fraction of a second and a Z or +hh:mm/-hh:mm offset are dropped without converting.
     Null, "" and any other text give null; impossible dates give null too.
     """
-    date = F.regexp_extract(c, _WALL_CLOCK, 1)
-    clock = F.regexp_extract(c, _WALL_CLOCK, 2)
-    return F.when(c.rlike(_WALL_CLOCK), F.concat_ws(" ", date, clock).try_cast("timestamp_ntz"))
+    written = F.regexp_replace(c, _WALL_CLOCK, "$1 $2")
+    return F.when(c.rlike(_WALL_CLOCK), written.try_cast("timestamp_ntz"))
 
 
 def plain_time(c: Column) -> Column:
