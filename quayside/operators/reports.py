@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, TimestampType
 
@@ -12,16 +12,24 @@ from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, Timestamp
 def report_page(df: DataFrame, order: Sequence[str], page: int, size: int) -> DataFrame:
     """Rows ``(page-1)*size < row_no <= page*size`` of ``df`` sorted ascending, nulls last.
 
-    ``orderBy().offset().limit()`` plans as a top-k, so only one page plus the offset is
-    kept per task; the page alone is then numbered.
+    ``orderBy().offset().limit()`` plans as a top-k, so each task keeps at most one page
+    plus the offset. The page (at most ``size`` rows) is then numbered inside one array
+    sorted on (is-null, value) pairs, which puts nulls last, with no window over the data.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
     sort = [F.col(c).asc_nulls_last() for c in order]
     skip = (page - 1) * size
     rows = df.orderBy(*sort).offset(skip).limit(size)
-    numbered = rows.withColumn("row_no", F.row_number().over(Window.orderBy(*sort)) + F.lit(skip))
-    return numbered.select(F.col("row_no").cast("bigint").alias("row_no"), *df.columns)
+    key = F.struct(*[x for i, c in enumerate(order) for x in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
+    entry = F.struct(key.alias("k"), F.struct(*df.columns).alias("r"))
+    numbered = rows.agg(F.sort_array(F.collect_list(entry)).alias("_page")).select(
+        F.posexplode("_page").alias("_i", "_e")
+    )
+    return numbered.select(
+        (F.col("_i") + F.lit(skip + 1)).cast("bigint").alias("row_no"),
+        *[F.col("_e.r")[c].alias(c) for c in df.columns],
+    )
 
 
 def _as_text(df: DataFrame, name: str) -> Column:
