@@ -59,6 +59,12 @@ def string_literal(c: Column) -> Column:
     return F.when(c.isNotNull(), F.regexp_replace(F.regexp_replace(wrapped, r"\A\[", ""), r"\]\z", ""))
 
 
+def parsed_object(body: Column, schema: str) -> Column:
+    """The text parsed with struct ``schema`` when it is exactly one JSON object; else null."""
+    w = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{schema}>", STRICT_JSON)
+    return F.when((F.size(w) == 2) & w[0].isNotNull(), w[0])
+
+
 def object_member_list(body: Column, member: str) -> Column:
     """Raw texts of ``member``'s elements when the text is exactly one JSON object whose
     ``member`` is an array; null otherwise (invalid text, not an object, member missing,

@@ -20,6 +20,7 @@ from quayside.functions.jsonshape import (
     is_array,
     is_object,
     is_one_json_value,
+    parsed_object,
     with_parsed,
 )
 from quayside.functions.rules import (
@@ -113,12 +114,20 @@ def usable(responses: DataFrame, feed: str) -> DataFrame:
     For the list feeds, ``ok`` means status 200 and a body that is exactly one non-empty
     JSON array, so one parse both checks the body and yields its ``elements`` (raw element
     texts), which the readers use without parsing the body again. Tracker answers are
-    objects and go through the full label.
+    objects: one parse yields their ``tracker`` struct (code and result). A tracker answer
+    whose result is not a list is labelled ok by triage but holds no fixes, so it is left
+    out here.
     """
-    rows = responses.where(F.col("feed") == F.lit(feed))
+    rows = responses.where((F.col("feed") == F.lit(feed)) & (F.col("status") == 200))
     if feed == TRACKER:
-        return with_label(rows).where(F.col("label") == F.lit(OK))
-    parsed = with_parsed(rows.where(F.col("status") == 200), elements=array_elements(F.col("body")))
+        # One parse yields code and result; only the error-member test needs its own pass,
+        # because a member holding null must count too.
+        parsed = with_parsed(rows, tracker=parsed_object(F.col("body"), "struct<code:string, result:array<string>>"))
+        t = F.col("tracker")
+        limited = F.coalesce(t["code"].try_cast("double") == 1006, F.lit(False))
+        ok = t.isNotNull() & ~limited & (F.size(t["result"]) > 0) & ~has_member(F.col("body"), "error")
+        return parsed.where(ok)
+    parsed = with_parsed(rows, elements=array_elements(F.col("body")))
     return parsed.where(F.col("elements").isNotNull() & (F.size("elements") > 0))
 
 
@@ -263,9 +272,8 @@ def read_ais(responses: DataFrame, with_landing: bool = False) -> DataFrame:
 
 def read_tracker_fixes(responses: DataFrame) -> DataFrame:
     """One fix per element of ``result`` of a usable tracker answer."""
-    result = F.from_json(F.col("body"), "struct<result:array<string>>")["result"]
     r = F.col("rec")
-    parsed = F.transform(result, lambda e: F.from_json(e, TRACKER_ELEMENT))
+    parsed = F.transform(F.col("tracker.result"), lambda e: F.from_json(e, TRACKER_ELEMENT))
     return (
         usable(responses, TRACKER)
         .select("seq", F.posexplode(parsed).alias("pos", "rec"))
