@@ -206,3 +206,11 @@ def test_union_batches_keeps_duplicates_and_fills_missing_columns(spark):
     b = spark.createDataFrame([("y", 2)], "w string, seq bigint")
     got = sorted((r.seq, r.v, r.w) for r in union_batches(a, b).collect())
     assert got == [(1, "x", None), (1, "x", None), (2, None, "y")]
+
+
+def test_tracker_answer_with_a_null_error_member_is_expired_and_yields_no_fixes(spark):
+    body = json.dumps({"code": 0, "error": None, "result": [{"imei": "860000000000001", "lat": 1.2, "lng": 103.8}]})
+    ok_body = json.dumps({"code": 0, "result": [{"imei": "860000000000002", "lat": 1.2, "lng": 103.8}]})
+    r = responses(spark, [(1, "tracker", "k", 200, body), (2, "tracker", "k", 200, ok_body)])
+    assert {x.seq: x.label for x in rs.triage_responses(r).collect()} == {1: "expired", 2: "ok"}
+    assert [x.imei for x in rs.read_tracker_fixes(r).collect()] == ["860000000000002"]
