@@ -65,13 +65,13 @@ def best_fit(sizes: list[int], bins: int, capacity: int) -> list[int] | None:
 
 
 def pack_evenly(sizes: list[int], bins: int) -> list[int]:
-    """Best fit at the smallest capacity that needs no more than ``bins``, within 0.1 %."""
+    """Best fit at the smallest capacity that needs no more than ``bins``, within 0.005 %."""
     low = max(-(-sum(sizes) // bins), max(sizes, default=0))
     high, best = low * 2 + 1, None
     while best is None:
         best = best_fit(sizes, bins, high)
         high *= 1 if best else 2
-    while high - low > max(1, low // 1000):
+    while high - low > max(1, low // 20_000):
         middle = (low + high) // 2
         found = best_fit(sizes, bins, middle)
         low, high, best = (low, middle, found) if found else (middle, high, best)

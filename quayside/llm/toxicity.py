@@ -20,20 +20,24 @@ from quayside.llm.words import hash_spans
 
 TRAINING_DOCS = 50_000
 VOCABULARY = 2048
-LEAST_DOCS = 5  # toxic documents that a word must occur in
+LEAST_DOCS = 4  # toxic documents that a word must occur in
 STEPS = 300
+STEMS = (4, 5, 6)  # bytes
 TOXIC = 0.3
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 10 if b in b".!?\n" else 32 for b in range(256))
 
 
 def sentence_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every run of letters, A-Z lower-cased, and the number of its sentence.
-    Sentences end at a full stop, exclamation mark, question mark or line feed."""
+    """A hash of every run of letters, A-Z lower-cased, and of its first bytes, which forms of
+    one word have in common; and the number of its sentence. Sentences end at a full stop,
+    exclamation mark, question mark or line feed."""
     buf = np.frombuffer(text.translate(_LETTERS), np.uint8)
     inside = np.concatenate([[False], buf > 32, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts = edges[::2]
-    return hash_spans(buf, starts, edges[1::2]), np.searchsorted(np.flatnonzero(buf == 10), starts)
+    starts, ends = edges[::2], edges[1::2]
+    parts = [ends, *(np.minimum(ends, starts + n) for n in STEMS)]
+    hashes = hash_spans(buf, np.tile(starts, len(parts)), np.concatenate(parts))
+    return hashes, np.tile(np.searchsorted(np.flatnonzero(buf == 10), starts), len(parts))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,12 +51,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vocabulary_places(text: bytes, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sentences and vocabulary places of a text's known words, once for each sentence."""
+    """Sentences and vocabulary places of a text's known words and stems. A word counts once in
+    a sentence, and as many times as a longer one if it is its own stem."""
     words, sentences = sentence_words(text)
     at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
     known = vocabulary[at] == words
-    pairs = np.unique(sentences[known] * len(vocabulary) + at[known])
-    return pairs // len(vocabulary), pairs % len(vocabulary)
+    kind = np.repeat(np.arange(len(STEMS) + 1), len(words) // (len(STEMS) + 1))[known]
+    pairs = np.unique((kind * (sentences.max(initial=0) + 1) + sentences[known]) * len(vocabulary) + at[known])
+    return pairs // len(vocabulary) % (sentences.max(initial=0) + 1), pairs % len(vocabulary)
 
 
 def fit(docs: np.ndarray, rows: np.ndarray, places: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
