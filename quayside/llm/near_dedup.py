@@ -63,14 +63,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [shingle_set(t, WIDTH).view(np.int64) for t in texts], pa.list_(pa.int64()))})
 
 
+def shingles_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents with these ``ids`` (id), and maybe of a few more.
+    A filter of fixed size picks the documents, so no text is shuffled."""
+    wanted = bitmaps(ids.distinct().select(F.explode(probes("id", FILTER_BITS)).alias("bit")))
+    found = flag_members(docs.select(F.col("doc_id").alias("id"), "text"), "id", wanted, FILTER_BITS, "wanted").where("wanted")
+    return found.select(F.col("id").alias("doc_id"), "text").mapInArrow(_sets, "doc_id long, shingles array<long>")
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, staging: Staging, name: str) -> DataFrame:
     """Those ``pairs`` (a, b) whose full shingle sets are similar enough."""
     pairs = staging.store(pairs.distinct(), f"{name}-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = bitmaps(ids.select(F.explode(probes("id", FILTER_BITS)).alias("bit")))
-    found = flag_members(docs.select(F.col("doc_id").alias("id"), "text"), "id", wanted, FILTER_BITS, "wanted").where("wanted")
-    sets = staging.store(
-        found.select(F.col("id").alias("doc_id"), "text").mapInArrow(_sets, "doc_id long, shingles array<long>"), f"{name}-sets")
+    sets = staging.store(shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs), f"{name}-sets")
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -84,37 +88,50 @@ def _similar_sizes(a: str, b: str) -> str:
     return f"100 * least({a}, {b}) >= {SIMILARITY_PERCENT} * greatest({a}, {b})"
 
 
-_MEMBER = "array<struct<id: long, n: long, component: long, bands: array<long>>>"
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs between two tiles of one bucket, each named in one bucket only: that
-    of the first band in which the two agree."""
+    """Links between two tiles of one bucket that join components, confirmed on full sets.
+
+    A pair is compared in one bucket only, that of the first band in which the two agree.
+    Pairs that links found so far have joined are skipped, so a tile never lists more links
+    than it has members.
+    """
     for batch in batches:
-        out_a, out_b = [], []
+        found = []
         for band, centre, same, left, right in zip(*(batch.column(c) for c in ("band", "centre", "same", "left", "right")), strict=True):
-            (ia, na, ca, sa), (ib, nb, cb, sb) = map(_members, (left.values, right.values))
-            near = np.minimum.outer(na, nb) * 100 >= np.maximum.outer(na, nb) * SIMILARITY_PERCENT
-            near &= (ca[:, None] != cb) & (ia != centre.as_py())[:, None] & (ib != centre.as_py())
-            if same.as_py():
-                near &= ia[:, None] < ib
-            x, y = np.nonzero(near)
-            for start in range(0, len(x), 1 << 14):
-                i, j = x[start:start + (1 << 14)], y[start:start + (1 << 14)]
-                first = np.argmax(sa[i] == sb[j], axis=1) == band.as_py()
-                i, j = i[first], j[first]
-                alike = (sa[i].view(np.uint16) == sb[j].view(np.uint16)).mean(1) >= LEAST_ESTIMATE
-                out_a.append(ia[i[alike]])
-                out_b.append(ib[j[alike]])
-        if out_a:
-            a, b = np.concatenate(out_a), np.concatenate(out_b)
-            yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+            found += _join_tiles(band.as_py(), centre.as_py(), same.as_py(), *map(_members, (left.values, right.values)))
+        yield pa.record_batch({"a": pa.array([max(p) for p in found], pa.int64()), "b": pa.array([min(p) for p in found], pa.int64())})
+
+
+def _join_tiles(band: int, centre: int, same: bool, one: tuple, two: tuple) -> list[tuple[int, int]]:
+    (ia, na, ca, sa, ha, _), (ib, nb, cb, sb, hb, starts) = one, two
+    links = []
+    for x in range(len(ia)):
+        near = (cb != ca[x]) & (np.minimum(nb, na[x]) * 100 >= np.maximum(nb, na[x]) * SIMILARITY_PERCENT) & (ib != centre)
+        if ia[x] == centre:
+            continue
+        y = np.flatnonzero(near & (ib > ia[x]) if same else near)
+        y = y[np.argmax(sb[y] == sa[x], axis=1) == band] if len(y) else y
+        y = y[(sb[y].view(np.uint16) == sa[x].view(np.uint16)).mean(1) >= LEAST_ESTIMATE] if len(y) else y
+        if not len(y):
+            continue
+        own = ha[one[5][x]:one[5][x] + na[x]]
+        others = np.concatenate([hb[starts[k]:starts[k] + nb[k]] for k in y])
+        at = np.minimum(np.searchsorted(own, others), len(own) - 1)
+        shared = np.add.reduceat(own[at] == others, np.cumsum(nb[y]) - nb[y], dtype=np.int64)
+        for k in y[100 * shared >= SIMILARITY_PERCENT * (na[x] + nb[y] - shared)]:
+            if cb[k] != ca[x]:
+                links.append((int(ia[x]), int(ib[k])))
+                gone, stays = cb[k], ca[x]
+                ca[ca == gone] = stays
+                cb[cb == gone] = stays
+    return links
 
 
 def _members(values: pa.StructArray) -> tuple[np.ndarray, ...]:
-    bands = values.field("bands").flatten().to_numpy(zero_copy_only=False)
-    flat = [values.field(f).to_numpy(zero_copy_only=False) for f in ("id", "n", "component")]
-    return *flat, np.ascontiguousarray(bands.reshape(len(values), -1))
+    """Ids, set sizes, components, bands, all shingles in a row, and where each set starts."""
+    bands, shingles = (values.field(f).flatten().to_numpy(zero_copy_only=False) for f in ("bands", "shingles"))
+    ids, n, component = (values.field(f).to_numpy(zero_copy_only=False) for f in ("id", "n", "component"))
+    return ids, n, component.copy(), np.ascontiguousarray(bands.reshape(len(values), -1)), shingles.view(np.uint64), np.cumsum(n) - n
 
 
 def mark_near_duplicates(docs: DataFrame, staging: Staging) -> DataFrame:
@@ -156,20 +173,21 @@ def mark_near_duplicates(docs: DataFrame, staging: Staging) -> DataFrame:
                           .where("lo < hi").select("band", "bucket"), "mixed")
     tiles = (F.ceil(F.col("size") / TILE)).alias("tiles")
     tile = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / TILE)).alias("tile")
+    crowd = staging.store(labelled.where("size > 2").join(mixed, ["band", "bucket"]).select(
+        "id", "n", "component", "band", "bucket", "centre", tiles, tile), "crowd")
+    sets = staging.store(shingles_of(crowd.select("id"), docs).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "sets")
     members_of = (
-        labelled.where("size > 2").join(mixed, ["band", "bucket"]).select("id", "n", "component", "band", "bucket", "centre", tiles, tile)
-        .join(signatures.select("id", "bands"), "id")
-        .groupBy("band", "bucket", "tile", "tiles", "centre")
-        .agg(F.collect_list(F.struct("id", "n", "component", "bands")).cast(_MEMBER).alias("left"))
+        crowd.join(signatures.select("id", "bands").join(sets, "id"), "id").groupBy("band", "bucket", "tile", "tiles", "centre")
+        .agg(F.collect_list(F.struct("id", "n", "component", "bands", "shingles")).alias("left"))
     )
     members_of = staging.store(members_of, "tiles")
     others = members_of.select("band", "bucket", F.col("tile").alias("other"), F.col("left").alias("right"))
     facing = members_of.withColumn("other", F.explode(F.sequence("tile", F.col("tiles") - 1))).join(others, ["band", "bucket", "other"])
     rest = facing.select("band", "centre", (F.col("tile") == F.col("other")).alias("same"), "left", "right").mapInArrow(
         _compare, "a long, b long")
-    links = staging.store(links.unionByName(confirm(rest, docs, staging, "rest-links")), "links")
+    links = staging.store(links.unionByName(rest), "links")
     found = staging.store(components(links, staging, "groups"), "found")
-    staging.drop("crowded", "inside", "labelled", "mixed", "tiles", "links")
+    staging.drop("crowded", "inside", "labelled", "mixed", "crowd", "sets", "tiles", "links")
     out = members.join(found.withColumnRenamed("id", "first"), "first", "left").withColumn(
         "component_id", F.coalesce("component", "first"))
     return out.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
