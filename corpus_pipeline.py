@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import exact_dedup, near_dedup, packing, quality, toxicity
+from quayside.llm.bitmaps import FILTER_BITS, bitmaps, flag_members, probes
 from quayside.llm.staging import Staging
 from quayside.tables import table_path
 
 
-def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is among ``decisions``."""
-    return docs.join(decisions.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _drop(docs: DataFrame, rejected: DataFrame, staging: Staging) -> DataFrame:
+    """``docs`` without the ``rejected`` ids. A filter of fixed size lets most rows pass where
+    they are; only those that may be rejected are shuffled, text and all."""
+    rejected = staging.store(rejected.select("doc_id").distinct(), "rejected")
+    filter_ = bitmaps(rejected.select(F.explode(probes("doc_id", FILTER_BITS)).alias("bit")))
+    tested = flag_members(docs, "doc_id", filter_, FILTER_BITS, "_doubtful")
+    doubtful = tested.where("_doubtful").join(rejected, "doc_id", "left_anti")
+    return tested.where("not _doubtful").unionByName(doubtful).select(*docs.columns)
 
 
 def _labels(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
@@ -25,21 +31,25 @@ def _labels(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    scores = toxicity.score_toxicity(docs, _labels(spark, base_dir, "toxic"), Staging(spark, "toxicity"))
-    return _keep(docs, scores.where(F.col("score") < toxicity.TOXIC))
+    staging = Staging(spark, "toxicity")
+    scores = toxicity.score_toxicity(docs, _labels(spark, base_dir, "toxic"), staging)
+    return _drop(docs, scores.where(F.col("score") >= toxicity.TOXIC), staging)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    scores = quality.score_quality(docs, _labels(spark, base_dir, "quality"), Staging(spark, "quality"))
-    return _keep(docs, scores.where(F.col("score") >= quality.KEEP))
+    staging = Staging(spark, "quality")
+    scores = quality.score_quality(docs, _labels(spark, base_dir, "quality"), staging)
+    return _drop(docs, scores.where(F.col("score") < quality.KEEP), staging)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return _keep(docs, exact_dedup.mark_duplicates(docs, Staging(spark, "exact-dedup")).where("kept"))
+    staging = Staging(spark, "exact-dedup")
+    return _drop(docs, exact_dedup.mark_duplicates(docs, staging).where("not kept"), staging)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return _keep(docs, near_dedup.mark_near_duplicates(docs, Staging(spark, "near-dedup")).where("kept"))
+    staging = Staging(spark, "near-dedup")
+    return _drop(docs, near_dedup.mark_near_duplicates(docs, staging).where("not kept"), staging)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
