@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# JSON parsing as the text standard has it: no single-quoted strings (Spark's parser allows
-# them unless told not to); raw control characters and leading zeros are already refused.
-STRICT_JSON = {"allowSingleQuotes": "false"}
+# JSON parsing as the text standard has it: no single-quoted strings and no NaN or Infinity
+# (Spark's parser allows them unless told not to); raw control characters and leading zeros are already refused.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _with_sentinel(body: Column) -> Column:

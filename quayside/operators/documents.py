@@ -78,18 +78,16 @@ def _leaf_and_parent(header: Column) -> Column:
     return F.coalesce(F.arrays_overlap(header, all_prefixes), F.lit(False))
 
 
-# A quoted header may span lines; its record is taken from a prefix of this many characters.
-HEADER_PREFIX = 1 << 20
-
-
 def header_text(content: Column) -> Column:
     """The part of a file that holds its first CSV record, so only that goes to Python.
 
-    Without a quote character the first record is exactly the first line; otherwise a
-    prefix long enough for any header is used.
+    Without a quote character the first record is exactly the first line, less the carriage
+    return of a CRLF line end. A quoted header may span lines, so then the whole text is read.
     """
     first_line = F.substring_index(content, "\n", 1)
-    return F.when(~first_line.contains('"'), first_line).otherwise(F.substring(content, 1, HEADER_PREFIX))
+    crlf = first_line.endswith("\r") & content.contains("\n")
+    bare = F.when(crlf, F.left(first_line, F.length(first_line) - 1)).otherwise(first_line)
+    return F.when(~first_line.contains('"'), bare).otherwise(content)
 
 
 def with_classification(trade_files: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.purpose import purpose_labels
@@ -78,3 +78,25 @@ def latest_tracker_fix(fixes: DataFrame) -> DataFrame:
     """The last-arrived fix per tracker unit (highest seq, then pos)."""
     units = fixes.where(F.col("imei").isNotNull() & (F.col("imei") != F.lit("")))
     return keep_last(units, ["imei"], [F.col("seq"), F.col("pos")])
+
+
+def declaration_history(declarations: DataFrame) -> DataFrame:
+    """Every dated declaration per vessel in landing order, to audit changes of purpose and agent.
+
+    An answer repeats a vessel's older declarations, so changes are judged only between the
+    records that are stored: each answer's latest dated one. ``purpose_changed`` and
+    ``agent_changed`` are false for a vessel's first stored record and null for the others.
+    """
+    answer = Window.partitionBy("seq").orderBy(F.col("reported_arrival").desc(), "pos")
+    dated = declarations.where(F.col("reported_arrival").isNotNull()).withColumn("stored", F.row_number().over(answer) == 1)
+    dated = dated.where(F.col("imo").isNotNull()).withColumn("purpose_labels", purpose_labels(F.col("purpose")))
+    landing = Window.partitionBy("imo").orderBy("seq", "pos")
+    before = Window.partitionBy("imo", "stored").orderBy("seq", "pos")
+
+    def changed(column: str) -> Column:
+        differs = ~F.col(column).eqNullSafe(F.lag(column).over(before)) & (F.row_number().over(before) > 1)
+        return F.when(F.col("stored"), differs).alias(column.removesuffix("_labels") + "_changed")
+
+    return dated.select(
+        "imo", F.row_number().over(landing).cast("bigint").alias("nth"), "seq", "pos", "received_at", "reported_arrival",
+        "location", "grid", "purpose_labels", "agent", "stored", changed("purpose_labels"), changed("agent"))

@@ -39,12 +39,13 @@ def port_schedule(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
     )
 
 
-def filter_horizon(arrivals: DataFrame, as_of: Column | dt.datetime, hours: int = 99) -> DataFrame:
-    """Arrivals due in ``[as_of, as_of + hours)`` of port wall-clock time; null times drop."""
+def filter_horizon(arrivals: DataFrame, as_of: Column | dt.datetime, hours: int = 99,
+                   due: str = "eta_authority") -> DataFrame:
+    """Rows whose ``due`` time lies in ``[as_of, as_of + hours)`` of port wall-clock time; null times drop."""
     # A wall-clock literal built from text, so the session time zone plays no part.
     start = as_of if isinstance(as_of, Column) else F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     end = start + F.make_dt_interval(F.lit(0), F.lit(hours))
-    eta = F.col("eta_authority")
+    eta = F.col(due)
     return arrivals.where((eta >= start) & (eta < end))
 
 

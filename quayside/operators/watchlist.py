@@ -35,6 +35,14 @@ def found_vessels(responses: DataFrame) -> DataFrame:
     return ok.select(imo_from_text(F.col("key")).alias("imo")).where(F.col("imo").isNotNull()).distinct()
 
 
+def not_seen(parsed: DataFrame, *reports: DataFrame) -> DataFrame:
+    """Watched ids of each request that none of the ``reports`` mentions in its ``imo``."""
+    missing = watchlists(parsed)
+    for report in reports:
+        missing = missing.join(report.select("imo").where(F.col("imo").isNotNull()).distinct(), "imo", "left_anti")
+    return missing.select("request_id", "imo")
+
+
 def missing_vessels(parsed: DataFrame, responses: DataFrame) -> DataFrame:
     """Watched ids of each request with no usable authority position answer ever."""
     return watchlists(parsed).join(found_vessels(responses), "imo", "left_anti").select("request_id", "imo")

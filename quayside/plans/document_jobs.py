@@ -67,4 +67,4 @@ def build_push_envelopes_job(
     work = new_work_dir(spark, "push-outbox")
     envelopes.write.partitionBy("doc_type").parquet(f"{work}/outbox")
     docs.rejected_files(t.trade_files).write.parquet(f"{work}/rejected")
-    return spark.read.parquet(f"{work}/outbox").select("path", "row_no", "doc_type", "envelope_json")
+    return spark.read.schema(envelopes.schema).parquet(f"{work}/outbox").select("path", "row_no", "doc_type", "envelope_json")

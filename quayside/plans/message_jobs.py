@@ -171,8 +171,9 @@ def pull_request_outbox_job(spark: SparkSession, base_dir: str, default_provider
     wl = watchlist.watchlists(watchlist.parse_watchlist(t.watch_requests))
     outbox = exchange.pull_request_outbox(t.watch_requests, wl, t.tenants, default_provider)
     work = new_work_dir(spark, "pull-outbox")
-    exchange.request_json(outbox).write.partitionBy("dataset").parquet(f"{work}/outbox")
-    return spark.read.parquet(f"{work}/outbox").select(*outbox.columns)
+    requests = exchange.request_json(outbox)
+    requests.write.partitionBy("dataset").parquet(f"{work}/outbox")
+    return spark.read.schema(requests.schema).parquet(f"{work}/outbox").select(*outbox.columns)
 
 
 def load_position_table_job(spark: SparkSession, base_dir: str) -> DataFrame:

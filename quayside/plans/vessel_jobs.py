@@ -145,16 +145,31 @@ def filter_horizon_job(
     Without ``as_of``, the horizon starts where the latest usable arrival pull asked it to.
     """
     resp = Tables(spark, base_dir).responses
-    arrivals = rs.read_arrivals(resp)
+    return _within_horizon(rs.read_arrivals(resp), rs.usable(resp, rs.ARRIVALS), "eta_authority", as_of, hours)
+
+
+def departures_horizon_job(
+    spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, hours: int = 99
+) -> DataFrame:
+    """Departures of every usable list due within ``hours`` of ``as_of`` (port time).
+
+    Without ``as_of``, the horizon starts where the latest usable departure pull that names a
+    start asked it to; without such a pull there are no rows.
+    """
+    resp = Tables(spark, base_dir).responses
+    pulls = rs.usable(resp, rs.DEPARTURES).where(schedule.horizon_start(F.col("key")).isNotNull())
+    return _within_horizon(rs.read_departures(resp), pulls, "etd_authority", as_of, hours)
+
+
+def _within_horizon(rows: DataFrame, pulls: DataFrame, due: str, as_of: dt.datetime | None, hours: int) -> DataFrame:
     if as_of is not None:
-        return schedule.filter_horizon(arrivals, as_of, hours)
-    pulls = rs.usable(resp, rs.ARRIVALS).select("seq", schedule.horizon_start(F.col("key")).alias("_start"))
-    # One-row start time, attached by an equi-join on a constant so it plans as a broadcast hash join.
-    start = pulls.agg(F.max_by("_start", "seq").alias("_as_of")).withColumn("_one", F.lit(1))
-    eta, begin = F.col("eta_authority"), F.col("_as_of")
-    window = (eta >= begin) & (eta < begin + F.make_dt_interval(F.lit(0), F.lit(hours)))
-    tagged = arrivals.withColumn("_one", F.lit(1))
-    return tagged.join(start, "_one", "inner").where(window).drop("_one", "_as_of")
+        return schedule.filter_horizon(rows, as_of, hours, due)
+    start = pulls.select("seq", schedule.horizon_start(F.col("key")).alias("_start")).agg(F.max_by("_start", "seq"))
+    return schedule.filter_horizon(rows, start.scalar(), hours, due)
+
+
+def declaration_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return latest.declaration_history(rs.read_declarations(Tables(spark, base_dir).responses))
 
 
 def vessel_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,9 +225,9 @@ class RequestReport:
     failed_responses: DataFrame
 
 
-def _side_reports(t: Tables, request_id: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _side_reports(t: Tables, request_id: int | None, *reports: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     mine = watchlist.parse_watchlist(chosen_requests(t.watch_requests, request_id))
-    missing = watchlist.missing_vessels(mine, t.responses)
+    missing = watchlist.not_seen(mine, *reports)
     invalid = mine.where(~F.col("valid")).select("request_id", "token")
     failed = rs.triage_responses(t.responses).where(F.col("label") != F.lit(rs.OK))
     return missing, invalid, failed
@@ -226,7 +241,7 @@ def fleet_picture_report(spark: SparkSession, base_dir: str, request_id: int | N
     a = watchlist.filter_watchlist(ais_schedule_of(resp), wl)
     s = watchlist.filter_watchlist(snapshot_of(resp), wl)
     rows = vessels.fleet_by_vessel(a, s).select(*vessels.FLEET_COLUMNS)
-    return RequestReport(rows, *_side_reports(t, request_id))
+    return RequestReport(rows, *_side_reports(t, request_id, watchlist.found_vessels(resp), rs.read_ais(resp)))
 
 
 def fleet_picture_job(spark: SparkSession, base_dir: str, request_id: int | None = None) -> DataFrame:
@@ -248,7 +263,7 @@ def eta_board_report(spark: SparkSession, base_dir: str, request_id: int | None
     a = watchlist.filter_watchlist(latest.latest_ais_fix(rs.read_ais(resp)), wl)
     s = watchlist.filter_watchlist(schedule_of(resp), wl)
     rows = vessels.board_by_vessel(a, s).select(*vessels.BOARD_COLUMNS)
-    return RequestReport(rows, *_side_reports(t, request_id))
+    return RequestReport(rows, *_side_reports(t, request_id, a, s))
 
 
 def eta_board_job(spark: SparkSession, base_dir: str, request_id: int | None = None) -> DataFrame:

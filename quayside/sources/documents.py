@@ -34,6 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK = 20000
 
 
+_LONGEST_CELL = (1 << 31) - 1  # no limit in practice: Spark's own strings end there
+
 _LONE_CR = re.compile(r"\r(?!\n)")
 
 
@@ -43,6 +45,7 @@ def _records(content: str | None) -> Iterator[list[str]]:
     Python's reader also ends records at a lone CR, so lone CRs are swapped for a character
     the text does not hold and put back in each cell.
     """
+    csv.field_size_limit(_LONGEST_CELL)
     if content is None:
         return iter(())
     if not _LONE_CR.search(content):

@@ -103,7 +103,8 @@ def test_fleet_picture_side_reports(spark):
     first = spark.read.parquet(f"{ODD}/watch_requests.parquet").agg(F.min("request_id")).first()[0]
     missing = {(r.request_id, r.imo) for r in report.missing.collect()}
     every = {(r.request_id, r.imo) for r in vessel_jobs.missing_vessels_job(spark, ODD).collect()}
-    assert missing == {m for m in every if m[0] == first}
+    reported = {r.imo for r in vessel_jobs.read_ais_job(spark, ODD).collect()}
+    assert missing == {m for m in every if m[0] == first and m[1] not in reported}
     parsed = vessel_jobs.parse_watchlist_job(spark, ODD).where((F.col("request_id") == first) & ~F.col("valid"))
     assert {r.token for r in report.invalid_tokens.collect()} == {r.token for r in parsed.collect()}
     labels = {r.label for r in report.failed_responses.collect()}
