@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import geo, latest
+from quayside.operators import geo, latest, request_maps, watchlist
+from quayside.plans.vessel_jobs import fleet_pictures_by_request_job
 from quayside.session import new_work_dir
 from quayside.sources import responses as rs
 from quayside.sources.zones import read_zones
@@ -43,6 +44,18 @@ def union_fleet_layers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _layers(Tables(spark, base_dir))
 
 
+def request_maps_report(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The map points of every watch request, and the typed ids that have no point."""
+    t = Tables(spark, base_dir)
+    trackers = latest.latest_tracker_fix(rs.read_tracker_fixes(t.responses))
+    maps = request_maps.request_maps(fleet_pictures_by_request_job(spark, base_dir), trackers, t.watch_requests)
+    return maps, request_maps.ids_without_point(maps, watchlist.parse_watchlist(t.watch_requests), t.watch_requests)
+
+
+def request_maps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return request_maps_report(spark, base_dir)[0]
+
+
 def label_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return geo.label_rows(
