@@ -26,10 +26,15 @@ def is_one_json_value(body: Column) -> Column:
 def array_elements(body: Column) -> Column:
     """Raw texts of the elements when the text is exactly one JSON array, else null.
 
-    Validity, shape and the elements come out of one parse of the text.
+    Validity, shape and the elements come out of one parse of the text. That parse drops the
+    quotes of string elements, so a string that holds an object's text would pass for an
+    object. Such a string is given as null; only texts that may hold one are parsed again.
     """
     w = F.from_json(_with_sentinel(body), "array<array<string>>", STRICT_JSON)
-    return F.when((F.size(w) == 2) & (F.size(w[1]) == 0), w[0])
+    elements = F.when((F.size(w) == 2) & (F.size(w[1]) == 0), w[0])
+    typed = F.from_json(_with_sentinel(body), "array<array<variant>>", STRICT_JSON)[0]
+    checked = F.zip_with(elements, typed, lambda e, v: F.when(~(F.schema_of_variant(v).eqNullSafe("STRING") & e.rlike(r"\A\s*\{")), e))
+    return F.when(body.rlike(r'[\[,]\s*"\s*[{\\]'), F.coalesce(checked, elements)).otherwise(elements)
 
 
 def first_token(body: Column) -> Column:
