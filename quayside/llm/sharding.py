@@ -1,8 +1,9 @@
 """Shards of nearly equal size by best-fit-decreasing bin packing.
 
-Equal texts form a group that stays in one shard. Groups sorted by size, largest first, each
-enter the shard with the least room that still holds them. Only a bounded number of items
-takes part: every large group is one item, and the many small ones are hashed into bundles.
+Equal texts form a group that stays in one shard if it fits. Groups sorted by size, largest
+first, each enter the shard with the least room that still holds them. Only a bounded number
+of items takes part: every large group is one item, and the many small ones are hashed into
+bundles.
 """
 
 from __future__ import annotations
@@ -83,17 +84,18 @@ def assign_shards(docs: DataFrame, staging: Staging, shards: int = 16) -> DataFr
 
     A row's size is its text's UTF-8 bytes plus one; a null text has none and counts as equal
     to an empty one. Returns doc_id, size, text_crc32, shard and slot, which numbers a shard's
-    rows from 0 without gaps. Shards get nearly equal bytes. Equal texts share a shard, unless
-    one group alone would take more than a 32nd of all bytes per shard: then shards of equal
-    size can't keep it whole, and it is dealt out in parts. Repeated doc_ids keep a row each.
-    Other columns are not read.
+    rows from 0 without gaps. Equal texts share a shard, unless they alone take more than an
+    equal shard's bytes: no such shard can hold them, so they are dealt out in parts. Shards get
+    nearly equal bytes, as far as whole groups allow: of several groups that each take over half
+    a shard, two may have to share one. Repeated doc_ids keep a row each. Other columns are not
+    read.
     """
     text = F.coalesce("text", F.lit(""))
     rows = staging.store(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("group")), "rows")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    least, whole = max(1, total // (shards * LARGE)), max(1, total // (2 * shards))
+    least, whole = max(1, total // (shards * LARGE)), max(1, total // shards)
     bundle = F.pmod(F.xxhash64("group", F.lit(1)), F.lit(shards * BUNDLES))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(LARGE))
     sums = staging.store(rows.groupBy("group").agg(F.sum("size").alias("bytes")), "sums")
@@ -107,7 +109,7 @@ def assign_shards(docs: DataFrame, staging: Staging, shards: int = 16) -> DataFr
         .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(BLOCKS)))
         .drop("group", "group_bytes")
     )
-    # Bounded as well: bundles, whole large groups, and the parts of at most 2 * shards groups.
+    # Bounded as well: bundles, whole large groups, and the parts of at most shards groups.
     sizes = sorted(((r["bytes"], r["a"], r["b"]) for r in items.groupBy("item").agg(F.sum("size").alias("bytes"))
                     .select("bytes", "item.a", "item.b").toLocalIterator()), key=lambda r: (-r[0], r[1], r[2]))
     chosen = pack_evenly([s for s, _, _ in sizes], shards)

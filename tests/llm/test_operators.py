@@ -156,6 +156,17 @@ def test_shards_are_even_and_only_huge_groups_are_split(spark):
     assert len(sizes) == 16 and max(sizes.values()) <= 1.05 * min(sizes.values())
 
 
+def test_a_group_that_fits_a_shard_stays_whole(spark):
+    """Copies of one text make up 5 % of the bytes, and a shard holds 6.25 %."""
+    rows = [(i, "same text " * 10 if i % 20 == 0 else f"{i:05}" * 20) for i in range(4000)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), Staging(spark, "test")).collect()
+    sizes = Counter()
+    for r in found:
+        sizes[r["shard"]] += r["size"]
+    assert len({r["shard"] for r in found if r["doc_id"] % 20 == 0}) == 1
+    assert len(sizes) == 16 and max(sizes.values()) <= 1.05 * min(sizes.values())
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_best_fit_takes_the_tightest_bin(seed):
     rng = random.Random(seed)
