@@ -2,7 +2,8 @@
 
 ``counts[level]`` says how many open windows hold ``level`` tokens. Each document goes to the
 level that keeps the sum of squared counts smallest, so no level piles up windows that
-nothing fits. Only full windows between documents and the rest of a task's documents are cut.
+nothing fits. A document longer than a window is cut into full ones and a rest. Others are cut
+only to fill a window when too many are open and no two fit together, and at a task's end.
 """
 
 from __future__ import annotations
@@ -26,6 +27,19 @@ SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 Piece = tuple[int, int, bytes, int]  # doc_id, start, ids, tokens in the document
 
 
+def _move(source: list[Piece], target: list[Piece], room: int) -> int:
+    """Move pieces from the end of ``source``, the last one cut if need be, until ``room``
+    tokens are filled or none are left. Returns the room that remains."""
+    while source and room:
+        doc_id, start, ids, total = source.pop()
+        n = min(room, len(ids) // 4)
+        target.append((doc_id, start, ids[:n * 4], total))
+        if n * 4 < len(ids):
+            source.append((doc_id, start + n, ids[n * 4:], total))
+        room -= n
+    return room
+
+
 class Packer:
     """One task's open windows. At most ``MAX_OPEN`` stay open, so memory is bounded."""
 
@@ -65,31 +79,47 @@ class Packer:
             self.open[level + size].append(pieces)
             self.counts[level + size] += 1
             if self.counts.sum() > MAX_OPEN:
-                self.drain()
-
-    def drain(self, last: bool = False) -> None:
-        """Pour the open windows together, fullest first, cutting a document where a window
-        is full. The rest stays open, or is cut at powers of two if it is the ``last``."""
-        pieces = [p for level in sorted(self.open, reverse=True) for window in self.open[level] for p in window]
-        left = sum(len(ids) // 4 for _, _, ids, _ in pieces)
-        self.open.clear()
-        self.counts[:] = 0
-        current, room = [], WINDOW
-        for doc_id, start, ids, total in pieces:
-            while ids:
-                if not current:
-                    room = WINDOW if left >= WINDOW or not last else 1 << (left.bit_length() - 1)
-                taken = ids[:room * 4]
-                current.append((doc_id, start, taken, total))
-                n = len(taken) // 4
-                start, ids, room, left = start + n, ids[n * 4:], room - n, left - n
-                if not room:
-                    self._close(current)
-                    current = []
-        if current:
-            level = WINDOW - room
-            self.open[level].append(current)
-            self.counts[level] = 1
+                self.join()
+
+    def join(self) -> None:
+        """Leave one open window less, and all others as they are. The two that together come
+        closest to a full window are joined. If no two fit, the fullest is filled from the
+        emptiest, which cuts one document at most."""
+        levels = np.repeat(np.arange(WINDOW + 1), self.counts)
+        partner = np.minimum(np.searchsorted(levels, WINDOW - levels, side="right"), np.arange(len(levels))) - 1
+        together = np.where(partner >= 0, levels + levels[partner], 0)
+        one = int(np.argmax(together)) if together.any() else -1
+        full, other = int(levels[one]), int(levels[partner[one]] if together.any() else levels[0])
+        pieces, rest = self._take_out(full), self._take_out(other)
+        room = _move(rest, pieces, WINDOW - full)
+        if room:
+            self._put_back(pieces, WINDOW - room)
+        else:
+            self._close(pieces)
+        if rest:
+            self._put_back(rest, full + other - WINDOW)
+
+    def _take_out(self, level: int) -> list[Piece]:
+        self.counts[level] -= 1
+        return self.open[level].pop()
+
+    def _put_back(self, pieces: list[Piece], level: int) -> None:
+        self.counts[level] += 1
+        self.open[level].append(pieces)
+
+    def finish(self) -> None:
+        """Join the open windows until one is left, and cut that one at powers of two."""
+        while self.counts.sum() > 1:
+            self.join()
+        if not self.counts.any():
+            return
+        left = int(np.argmax(self.counts))
+        pieces = self._take_out(left)[::-1]
+        while left:
+            current, size = [], 1 << (left.bit_length() - 1)
+            _move(pieces, current, size)
+            self._close(current)
+            left -= size
 
     def take(self) -> list[tuple]:
         rows, self.rows = self.rows, []
@@ -120,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFr
             for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder(tokenizer_path).encode(texts), strict=True):
                 packer.add(doc_id, ids + end)
             yield batch(packer.take())
-        packer.drain(last=True)
+        packer.finish()
         yield batch(packer.take())
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)

@@ -135,6 +135,22 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_too_many_open_windows_cut_one_document_at_most():
+    """Every document takes over half a window, so no two fit together."""
+    packer = packing.Packer(0)
+    sizes = [2100 + i for i in range(packing.MAX_OPEN + 1)]
+    for i, size in enumerate(sizes):
+        packer.add(i, bytes(4 * size))
+    closed = packer.take()
+    assert [(r[0], r[2]) for r in closed] == [(packing.MAX_OPEN, sizes[-1]), (0, packing.WINDOW - sizes[-1])]
+    assert packer.counts.sum() == packing.MAX_OPEN and all(packer.counts[size] == 1 for size in sizes[1:-1])
+    packer.finish()
+    found = Counter()
+    for r in closed + packer.take():
+        found[r[0]] += r[2]
+    assert found == dict(enumerate(sizes))
+
+
 def test_shards(spark, docs, empty):
     found = by_id(sharding.assign_shards(docs, Staging(spark, "test"), shards=4))
     slots = defaultdict(list)
