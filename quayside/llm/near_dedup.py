@@ -25,9 +25,10 @@ SIMILARITY_PERCENT = 75
 PERMUTATIONS = 64
 BAND_ROWS = 4  # signature values of 16 bits, so a band is one 64-bit integer
 TILE = 256
-# The signature's 128 values estimate a similarity within 0.04 (one standard deviation).
-# Pairs of one bucket are confirmed if the estimate comes within four of them.
-LEAST_ESTIMATE = SIMILARITY_PERCENT / 100 - 4 * 0.038
+# Pairs of one bucket are confirmed if at least this share of their signature's 128 values agree.
+# By the binomial, a pair at exactly 75 % falls short of it 3 times in 10 billion. That is far
+# rarer than sharing no bucket at all, which befalls 5 such pairs in a million.
+LEAST_ESTIMATE = 0.5
 _RNG = np.random.default_rng(11)
 _MULTIPLY = _RNG.integers(0, 1 << 31, (PERMUTATIONS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _FLIP = _RNG.integers(0, 1 << 32, (PERMUTATIONS, 1), dtype=np.uint32)
@@ -147,6 +148,9 @@ def mark_near_duplicates(docs: DataFrame, staging: Staging) -> DataFrame:
     Every bucket first compares its members with its smallest id. Members still in different
     components are then compared with each other, in tiles, so no link is lost to the order of
     comparison and no bucket has to fit one task.
+
+    Of the pairs at exactly 75 %, 5 in a million share no bucket and so are not compared; more
+    similar ones are missed less often. Such a link is lost unless others join the two documents.
     """
     docs = docs.select("doc_id", "text")
     signed = staging.store(docs.mapInArrow(

@@ -98,6 +98,16 @@ def test_chain_of_near_copies_in_one_crowded_bucket(spark):
     assert {r["component_id"] for r in found.values()} == {1}
 
 
+def test_a_similar_pair_with_a_low_estimate_is_linked():
+    """The sets share 30 of 40 shingles, though few of their signature values agree."""
+    shingles = np.random.default_rng(44076).integers(0, 1 << 63, 40, dtype=np.uint64) * np.uint64(2)
+    sets = [np.sort(shingles[:35]), np.sort(shingles[5:])]
+    bands = [near_dedup.signature(s) for s in sets]
+    assert (bands[0].view(np.uint16) == bands[1].view(np.uint16)).mean() < 0.56
+    one, two = ((np.array([i]), np.array([35]), np.array([i]), b[None], s, np.array([0])) for i, b, s in zip((1, 2), bands, sets, strict=True))
+    assert near_dedup._join_tiles(int(np.argmax(bands[0] == bands[1])), 0, False, one, two) == [(1, 2)]
+
+
 def tokenizer():
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     t.no_truncation()
