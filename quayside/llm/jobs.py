@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from quayside.llm import (
     chat,
+    divergence,
     embedding_dedup,
     exact_dedup,
+    language_id,
     language_model,
     near_dedup,
     packing,
     quality,
+    resampling,
     sharding,
     tokenization,
     toxicity,
@@ -95,3 +98,20 @@ def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = _table(spark, base_dir, "labels").where(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
     scores = toxicity.score_toxicity(_table(spark, base_dir, "documents"), labels, Staging(spark, "toxicity"))
     return _classified(scores, _fold(4) == 2, toxicity.TOXIC, "offending")
+
+
+def source_divergence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which terms."""
+    return divergence.audit_sources(_table(spark, base_dir, "documents"), Staging(spark, "divergence"))
+
+
+def languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three folds of four."""
+    docs = _table(spark, base_dir, "documents")
+    found = language_id.predict_languages(docs, docs.where(_fold(4) != 2), Staging(spark, "languages"))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def resampled_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the word use of the benchmark texts."""
+    return resampling.resample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), Staging(spark, "resampling"))

@@ -6,6 +6,8 @@ tab, form feed and carriage return only, so neither depends on locale or Unicode
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _MASK = (1 << 64) - 1
@@ -81,3 +83,22 @@ def distinct(values: np.ndarray) -> np.ndarray:
 def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
     """The distinct shingle hashes of a text, in ascending order."""
     return distinct(span_hashes(words_of(text), width))
+
+
+def letter_table(kept: bytes) -> bytes:
+    """A ``bytes.translate`` table that lower-cases A-Z and blanks every other ASCII character
+    that is not in ``kept``. Characters beyond ASCII stay."""
+    return bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or b in kept else 32 for b in range(256))
+
+
+def word_slices(text: bytes, table: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text after ``table``, about ``size`` bytes at a time, so that a very long
+    text never has all its words in memory at once. No word is cut."""
+    text, start = text.translate(table), 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        words = text[start:end].split()
+        start = end
+        if words:
+            yield words
