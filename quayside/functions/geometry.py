@@ -33,3 +33,22 @@ def ring_contains(ring: Column, x: Column, y: Column) -> Column:
 def cell_of(v: Column, size: float) -> Column:
     """Grid cell index of one coordinate."""
     return F.floor(v / F.lit(size)).cast("bigint")
+
+
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def great_circle_m(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
+    """Metres between two points on a sphere, given in degrees (haversine formula)."""
+    half = F.pow(F.sin(F.radians(lat2 - lat) / 2), F.lit(2)) + F.cos(F.radians(lat)) * F.cos(F.radians(lat2)) * F.pow(
+        F.sin(F.radians(lon2 - lon) / 2), F.lit(2)
+    )
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.when(half >= 1, F.lit(1.0)).otherwise(F.sqrt(half)))
+
+
+def earth_xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """A point in metres from the earth's centre. Straight distances there never exceed those
+    along the surface, and neither the poles nor the date line are special."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    r = F.lit(EARTH_RADIUS_M)
+    return r * F.cos(phi) * F.cos(lam), r * F.cos(phi) * F.sin(lam), r * F.sin(phi)

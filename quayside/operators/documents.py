@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.jsonshape import string_literal
+from quayside.functions.jsonshape import string_literal, with_parsed
+from quayside.functions.rules import imo_from_text
 from quayside.sources.documents import csv_header, document_records
 
 # Document types by their first two header cells, and each type's numeric fields.
@@ -78,21 +79,9 @@ def _leaf_and_parent(header: Column) -> Column:
     return F.coalesce(F.arrays_overlap(header, all_prefixes), F.lit(False))
 
 
-def header_text(content: Column) -> Column:
-    """The part of a file that holds its first CSV record, so only that goes to Python.
-
-    Without a quote character the first record is exactly the first line, less the carriage
-    return of a CRLF line end. A quoted header may span lines, so then the whole text is read.
-    """
-    first_line = F.substring_index(content, "\n", 1)
-    crlf = first_line.endswith("\r") & content.contains("\n")
-    bare = F.when(crlf, F.left(first_line, F.length(first_line) - 1)).otherwise(first_line)
-    return F.when(~first_line.contains('"'), bare).otherwise(content)
-
-
 def with_classification(trade_files: DataFrame) -> DataFrame:
     """Files with their header, ``doc_type``, ``reason``, ``accepted`` and ``numeric_fields``."""
-    files = trade_files.withColumn("header", csv_header(header_text(F.col("content"))))
+    files = with_parsed(trade_files, header=csv_header(F.col("content")))
     doc_type = _doc_type(F.col("header"))
     reason = (
         F.when(~F.col("path").endswith(".csv"), F.lit("not_csv"))
@@ -161,6 +150,46 @@ def coerce_values(trade_files: DataFrame) -> DataFrame:
     )
 
 
+# Where each type of bunkering document states the vessel and the quantity.
+BUNKER_CELLS = {
+    "bunkering_sales_confirmation": ("bsc_imo_no", "bsc_grade_quantities.bsc_goods_qty"),
+    "bunker_delivery_note": ("bdn_imo_no", "bdn_supplied_product_metric_tons_delivered"),
+}
+
+
+def _cell(name: str) -> Column:
+    """The text of a record's cell; a repeated header name keeps its last column."""
+    cells = F.arrays_zip(F.col("fields").alias("field"), F.col("cells").alias("value"), F.col("last_of_name").alias("last"))
+    return F.try_element_at(F.filter(cells, lambda c: c["last"] & (c["field"] == F.lit(name))), F.lit(1))["value"]
+
+
+def bunker_records(trade_files: DataFrame) -> DataFrame:
+    """Data rows of sales confirmations and delivery notes with their vessel and quantity.
+
+    ``qty`` is null unless the cell's typed value is a number.
+    """
+    files = with_classification(trade_files).where(F.col("accepted") & F.col("doc_type").isin(*BUNKER_CELLS))
+    kind, imo, qty = F.col("doc_type"), F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name, (imo_field, qty_field) in BUNKER_CELLS.items():
+        imo = F.when(kind == F.lit(name), _cell(imo_field)).otherwise(imo)
+        qty = F.when(kind == F.lit(name), _cell(qty_field)).otherwise(qty)
+    typed = document_records(files).select("path", "row_no", "doc_type", imo_from_text(imo).alias("imo"), value_json(qty, F.lit(True)).alias("qty"))
+    return typed.withColumn("qty", F.when(F.col("qty").rlike(r"\A-?[0-9]"), F.col("qty").cast("double")))
+
+
+def bunker_ledger(trade_files: DataFrame) -> DataFrame:
+    """Fuel confirmed in sales beside fuel delivered, one row per vessel.
+
+    Rows without a valid vessel id share one row, so the totals cover every document. Rows
+    whose quantity is missing or no number count as unreadable.
+    """
+    confirmed, delivered = (F.col("doc_type") == F.lit(name) for name in BUNKER_CELLS)
+    return bunker_records(trade_files).groupBy("imo").agg(
+        F.count_if(confirmed).alias("confirmations"), F.sum(F.when(confirmed, F.col("qty"))).alias("confirmed_qty"),
+        F.count_if(delivered).alias("deliveries"), F.sum(F.when(delivered, F.col("qty"))).alias("delivered_qty"),
+        F.count_if(F.col("qty").isNull()).alias("unreadable"))
+
+
 def _quoted(name: Column) -> Column:
     return string_literal(name)
 

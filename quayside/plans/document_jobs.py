@@ -26,6 +26,10 @@ def coerce_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.coerce_values(Tables(spark, base_dir).trade_files)
 
 
+def bunker_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return docs.bunker_ledger(Tables(spark, base_dir).trade_files)
+
+
 def nest_dotted_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.nest_dotted_columns(Tables(spark, base_dir).trade_files)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import geo, latest, request_maps, watchlist
+from quayside.operators import geo, latest, request_maps, tracks, watchlist
 from quayside.plans.vessel_jobs import fleet_pictures_by_request_job
 from quayside.session import new_work_dir
 from quayside.sources import responses as rs
@@ -86,3 +86,15 @@ def zone_dwell_times_job(spark: SparkSession, base_dir: str, bucket_minutes: int
     fixes = rs.read_positions(t.responses).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     placed = geo.place_in_zones(fixes.select("seq", "imo", "fix_time", "lat", "lon"), read_zones(t.anchorages))
     return zone_visits(placed, bucket_minutes)
+
+
+def daily_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's path of every vessel and tracker unit, with the distance covered."""
+    resp = Tables(spark, base_dir).responses
+    return tracks.daily_tracks(tracks.track_fixes(rs.read_positions(resp), rs.read_tracker_fixes(resp)))
+
+
+def boat_vessel_meetings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tracked boats were alongside which vessels, by day."""
+    resp = Tables(spark, base_dir).responses
+    return tracks.boat_vessel_meetings(rs.read_tracker_fixes(resp), rs.read_positions(resp))

@@ -81,3 +81,44 @@ runs AS (SELECT *, sum(new) OVER (PARTITION BY imo ORDER BY fix_time, seq ROWS U
 SELECT imo, any_value(zone) AS zone, min(fix_time) AS entered, max(fix_time) AS "left", count(*) AS fixes,
   epoch(max(fix_time) - min(fix_time)) / 60.0 AS dwell_minutes
 FROM runs GROUP BY imo, run HAVING any_value(zone) IS NOT NULL"""
+
+
+def _metres(lat: str, lon: str, lat2: str, lon2: str) -> str:
+    half = (
+        f"pow(sin(radians({lat2} - {lat}) / 2), 2)"
+        f" + cos(radians({lat})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon}) / 2), 2)"
+    )
+    return f"(2 * 6371000 * asin(CASE WHEN {half} >= 1 THEN 1 ELSE sqrt({half}) END))"
+
+
+TRACK_FIXES_CTE = """
+track_fixes AS (
+  SELECT * FROM (
+    SELECT 'vessel' AS kind, CAST(imo AS VARCHAR) AS id, seq, 0 AS pos, fix_time, lat, lon FROM positions
+    UNION ALL
+    SELECT 'tracker', imei, seq, pos, fix_time, lat, lon FROM tracker_fixes
+  ) WHERE id <> '' AND fix_time IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+)"""
+DAILY_TRACKS_SQL = _with(TRIAGE_CTE, POSITIONS_CTE, TRACKER_CTE, TRACK_FIXES_CTE) + f""",
+used AS (
+  SELECT *, CAST(fix_time AS DATE) AS day FROM track_fixes
+  QUALIFY row_number() OVER (PARTITION BY kind, id, fix_time ORDER BY seq DESC, pos DESC) = 1
+),
+legs AS (
+  SELECT *, {_metres('lat', 'lon', 'lag(lat) OVER w', 'lag(lon) OVER w')} AS leg
+  FROM used WINDOW w AS (PARTITION BY kind, id, day ORDER BY fix_time)
+)
+SELECT kind, id, day, min(fix_time) AS start_time, max(fix_time) AS end_time, count(*) AS fixes,
+  coalesce(sum(leg), 0) / 1000 AS distance_km, list([lon, lat] ORDER BY fix_time) AS track
+FROM legs GROUP BY kind, id, day"""
+BOAT_VESSEL_MEETINGS_SQL = _with(TRIAGE_CTE, POSITIONS_CTE, TRACKER_CTE, TRACK_FIXES_CTE) + f""",
+boats AS (SELECT DISTINCT id, fix_time, lat, lon FROM track_fixes WHERE kind = 'tracker'),
+vessels AS (SELECT DISTINCT id, fix_time, lat, lon FROM track_fixes WHERE kind = 'vessel'),
+near AS (
+  SELECT b.id AS imei, CAST(v.id AS BIGINT) AS imo, b.fix_time, {_metres('b.lat', 'b.lon', 'v.lat', 'v.lon')} AS distance
+  FROM boats b JOIN vessels v
+    ON v.fix_time BETWEEN b.fix_time - INTERVAL 30 MINUTE AND b.fix_time + INTERVAL 30 MINUTE
+)
+SELECT imei, imo, CAST(fix_time AS DATE) AS day, min(fix_time) AS first_time, max(fix_time) AS last_time,
+  count(DISTINCT fix_time) AS fixes, min(distance) AS min_distance_m
+FROM near WHERE distance <= 1852 GROUP BY ALL"""

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import exchange, latest, positions, tenants as tn, watchlist
+from quayside.functions.rules import PORT_OFFSET_HOURS, shift_hours
+from quayside.operators import exchange, latest, port_calls, positions, tenants as tn, watchlist
 from quayside.plans.storage import append_new_rows, overwrite_partition, read_stored
 from quayside.session import new_work_dir
 from quayside.sources import messages as ms
@@ -267,3 +268,18 @@ def position_lag_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = Tables(spark, base_dir)
     return position_lag_daily(rs.read_positions(t.responses), rs.read_ais(t.responses, with_landing=True))
+
+
+def eta_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The authority's and the ship's last arrival forecasts, scored against real arrivals."""
+    t = Tables(spark, base_dir)
+    reports = rs.read_ais(t.responses, with_landing=True).withColumn("eta_ais", shift_hours(F.col("eta_utc"), PORT_OFFSET_HOURS))
+    return port_calls.eta_accuracy(
+        ms.ingest_movements(t.messages, t.tenants), rs.read_arrivals(t.responses, with_landing=True), reports)
+
+
+def port_call_timeline_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything pushed about each tenant's vessels as one timeline of port-call events."""
+    t = Tables(spark, base_dir)
+    return port_calls.port_call_timeline(
+        ms.ingest_due_arrivals(t.messages, t.tenants), ms.ingest_movements(t.messages, t.tenants), ms.ingest_pilotage(t.messages, t.tenants))

@@ -7,6 +7,8 @@ under their own names; the tests compare them with the Spark jobs.
 from __future__ import annotations
 
 from quayside.plans.vessel_sql import (
+    AIS_CTE,
+    ARRIVALS_CTE,
     POSITIONS_CTE,
     TRACKER_CTE,
     TRIAGE_CTE,
@@ -221,3 +223,50 @@ REFRESH_TENANT_SNAPSHOT_SQL = _with(CLASSIFIED_CTE, PUSHED_POSITIONS_CTE) + """,
 bounds AS (SELECT min(tenant_id) AS t, max(received_at) - INTERVAL 168 HOUR AS c FROM pushed_positions)
 SELECT p.* FROM pushed_positions p, bounds
 WHERE p.tenant_id <> bounds.t OR p.received_at >= bounds.c"""
+
+
+def _forecast(eta: str) -> str:
+    """The last forecast that landed in the 99 hours before each arrival."""
+    return f"""
+last_{eta} AS (
+  SELECT a.tenant_id, a.imo, a.arrived, f.{eta}
+  FROM arrived a JOIN {eta}_forecasts f ON a.imo = f.imo AND f.landed >= a.arrived - INTERVAL 99 HOUR AND f.landed < a.arrived
+  QUALIFY row_number() OVER (PARTITION BY a.tenant_id, a.imo, a.arrived ORDER BY f.seq DESC, f.pos DESC) = 1
+)"""
+
+
+_LANDED = "timezone('UTC', r.received_at) + INTERVAL 8 HOUR AS landed"
+ETA_ACCURACY_SQL = _with(CLASSIFIED_CTE, MOVEMENTS_CTE, TRIAGE_CTE, ARRIVALS_CTE, AIS_CTE) + f""",
+arrived AS (
+  SELECT DISTINCT tenant_id, imo, end_time AS arrived FROM movements
+  WHERE movement_type = 'ARRIVAL' AND status = 'COMPLETED' AND imo IS NOT NULL AND end_time IS NOT NULL
+),
+eta_authority_forecasts AS (
+  SELECT a.imo, a.seq, a.pos, a.eta_authority, {_LANDED}
+  FROM arrivals a JOIN responses r USING (seq) WHERE a.eta_authority IS NOT NULL
+),
+eta_ais_forecasts AS (
+  SELECT a.imo, a.seq, a.pos, a.eta_utc + INTERVAL 8 HOUR AS eta_ais, {_LANDED}
+  FROM ais a JOIN responses r USING (seq) WHERE a.eta_utc IS NOT NULL
+),{_forecast('eta_authority')},{_forecast('eta_ais')}
+SELECT tenant_id, imo, arrived, eta_authority, epoch(eta_authority - arrived) / 60 AS authority_error_min,
+  eta_ais, epoch(eta_ais - arrived) / 60 AS ais_error_min
+FROM arrived LEFT JOIN last_eta_authority USING (tenant_id, imo, arrived) LEFT JOIN last_eta_ais USING (tenant_id, imo, arrived)"""
+
+
+def _event(table: str, event: str, time: str, location: str = "location_{}", status: str = "NULL") -> str:
+    return (
+        f"SELECT tenant_id, imo, '{event}' AS event, {time} AS event_time, {location.format('from')} AS location_from,"
+        f" {location.format('to')} AS location_to, {status} AS status, seq FROM {table}"
+    )
+
+
+_EVENTS = [_event("due_arrivals", "due", "due_time")]
+_EVENTS += [_event("movements", f"movement_{t}", f"{t}_time", status="status") for t in ("start", "end")]
+_EVENTS += [_event("pilotage", f"pilotage_{t}", f"{t}_time", "loc_{}_code") for t in ("cst", "arrival", "onboard", "start", "end")]
+PORT_CALL_TIMELINE_SQL = _with(CLASSIFIED_CTE, MOVEMENTS_CTE, PILOTAGE_CTE, DUE_CTE) + f"""
+SELECT tenant_id, imo, event, event_time, location_from, location_to, (list(status ORDER BY seq))[-1] AS status,
+  count(*) AS reports, max(seq) AS last_seq
+FROM ({' UNION ALL '.join(_EVENTS)})
+WHERE imo IS NOT NULL AND event_time IS NOT NULL
+GROUP BY tenant_id, imo, event, event_time, location_from, location_to"""

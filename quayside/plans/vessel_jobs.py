@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import feeds, latest, reports, schedule, vessels, watchlist
+from quayside.operators import feeds, identities, latest, reports, schedule, vessels, watchlist
 from quayside.sources import responses as rs
 from quayside.tables import Tables
 
@@ -192,6 +192,18 @@ def schedule_with_declarations_job(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
+def vessel_identities_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every name, call sign, flag and MMSI that each vessel was reported under."""
+    resp = Tables(spark, base_dir).responses
+    return identities.vessel_identities({
+        rs.AUTHORITY_POSITION: rs.read_positions(resp),
+        rs.DECLARATION: rs.read_declarations(resp),
+        rs.ARRIVALS: rs.read_arrivals(resp),
+        rs.DEPARTURES: rs.read_departures(resp),
+        rs.AIS: rs.read_ais(resp),
+    })
+
+
 # ---------------------------------------------------------------- watch requests
 
 

@@ -383,3 +383,21 @@ SELECT CAST(row_number() OVER (ORDER BY {_BOARD_ORDER}) AS BIGINT) AS row_no, *
 QUALIFY row_no <= 10"""
 REPORT_SEARCH_SQL = ETA_BOARD_SQL
 BOARD_CSV_EXPORT_SQL = ETA_BOARD_SQL
+
+
+def _identity(feed: str, table: str, field: str) -> str:
+    value = f"trim(regexp_replace(lower(CAST({field} AS VARCHAR)), ' +', ' ', 'g'))"
+    return f"SELECT imo, '{field}' AS field, {value} AS value, '{feed}' AS feed, seq FROM {table}"
+
+
+_IDENTITY_TABLES = {
+    "authority_position": ("positions", ["name", "call_sign", "flag", "mmsi"]),
+    "declaration": ("declarations", ["name", "call_sign", "flag"]),
+    "arrivals": ("arrivals", ["name", "call_sign", "flag"]),
+    "departures": ("departures", ["name", "call_sign", "flag"]),
+    "ais": ("ais", ["name", "call_sign", "mmsi"]),
+}
+VESSEL_IDENTITIES_SQL = _with(*_RESPONSE_FEEDS) + f"""
+SELECT imo, field, value, list_sort(list(DISTINCT feed)) AS feeds, count(*) AS records, min(seq) AS first_seq, max(seq) AS last_seq
+FROM ({' UNION ALL '.join(_identity(feed, table, f) for feed, (table, fields) in _IDENTITY_TABLES.items() for f in fields)})
+WHERE imo IS NOT NULL AND value <> '' GROUP BY imo, field, value"""

@@ -1,105 +1,42 @@
 """Landed trade CSV files: header and record tokenizing.
 
-Each file is one row of ``trade_files`` with its whole text in ``content``. The text is
-tokenized as CSV (comma separated, double-quote quoting with ``""`` inside, quoted cells
-may hold commas and line breaks, LF or CRLF record ends) inside an Arrow-batched
-``mapInPandas`` task, one file at a time; Spark spreads the files over the cluster. All
-later work (coercion, nesting, pruning) runs on each record's arrays in Spark, so no step
-shuffles cells.
+Each file is one row of ``trade_files`` with its whole text in ``content``. Cells are parted
+by commas and records by LF or CRLF. A cell in double quotes may hold commas, line breaks and
+``""`` for a quote. The text is cut into records and the records into cells by two patterns.
+Their repeats are possessive, so Java's matcher runs them as loops and neither a long cell
+nor one with many quotes can exhaust its stack.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
-
-RECORD_SCHEMA = (
-    "path string, row_no int, fields array<string>, cells array<string>, last_of_name array<boolean>,"
-    " doc_type string"
-)
-# The tokenizer functions travel to the Python workers by value, so the workers need only
-# the standard library and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Records are written out in chunks so a very long file never builds one huge frame.
-_CHUNK = 20000
-
-
-_LONGEST_CELL = (1 << 31) - 1  # no limit in practice: Spark's own strings end there
-
-_LONE_CR = re.compile(r"\r(?!\n)")
-
-
-def _records(content: str | None) -> Iterator[list[str]]:
-    """CSV records of a file; a record ends at LF or CRLF, never at a lone CR.
-
-    Python's reader also ends records at a lone CR, so lone CRs are swapped for a character
-    the text does not hold and put back in each cell.
-    """
-    csv.field_size_limit(_LONGEST_CELL)
-    if content is None:
-        return iter(())
-    if not _LONE_CR.search(content):
-        return csv.reader(io.StringIO(content, newline=""))
-    mark = next(chr(c) for c in range(0xE000, 0xF8FF) if chr(c) not in content)
-    reader = csv.reader(io.StringIO(_LONE_CR.sub(mark, content), newline=""))
-    return ([cell.replace(mark, "\r") for cell in rec] for rec in reader)
-
-
-def _first_record(content: str | None) -> list[str]:
-    return next(_records(content), [])
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def csv_header(content: pd.Series) -> pd.Series:
-    """The first CSV record of each file: its header names."""
-    return content.map(_first_record)
-
-
-def _last_flags(header: list[str]) -> list[bool]:
-    """True for the last column of each header name: a repeated name's last column wins."""
-    seen: set[str] = set()
-    flags = []
-    for name in reversed(header):
-        flags.append(name not in seen)
-        seen.add(name)
-    return flags[::-1]
-
-
-def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["path", "row_no", "fields", "cells", "last_of_name", "doc_type"]
-    for pdf in batches:
-        out: dict[str, list] = {c: [] for c in cols}
-        kinds = pdf["doc_type"] if "doc_type" in pdf else [None] * len(pdf)
-        for path, content, kind in zip(pdf["path"], pdf["content"], kinds):
-            reader = _records(content)
-            header = next(reader, None)
-            if not header:
-                continue
-            flags = _last_flags(header)
-            width = len(header)
-            for row_no, rec in enumerate(reader, start=1):
-                cells = [rec[i] if i < len(rec) else None for i in range(width)]
-                out["path"].append(path)
-                out["row_no"].append(row_no)
-                out["fields"].append(header)
-                out["cells"].append(cells)
-                out["last_of_name"].append(flags)
-                out["doc_type"].append(kind)
-                if len(out["path"]) >= _CHUNK:
-                    yield pd.DataFrame(out, columns=cols)
-                    out = {c: [] for c in cols}
-        if out["path"]:
-            yield pd.DataFrame(out, columns=cols)
+
+from quayside.functions.jsonshape import with_parsed
+
+# A quoted cell may go on after its closing quote; one that is never closed ends with the text.
+_QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
+_CELL_IN_FILE = rf"(?:{_QUOTED}[^,\n]*+|[^,\n]*+)"
+_RECORD = rf"{_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+(?:\n|\z)"
+_CELL = rf",(?:{_QUOTED}[^,]*+|[^,]*+)"
+_INSIDE = r'\A"((?:[^"]++|"")*+)'
+
+
+def _cell_value(raw: Column) -> Column:
+    inside = F.regexp_extract(raw, _INSIDE, 1)
+    after = F.substring(raw, F.length(inside) + 3, F.length(raw))
+    return F.when(raw.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(raw)
+
+
+def record_cells(record: Column) -> Column:
+    """The cells of one CSV record. A blank line is a record with one empty cell."""
+    text = F.concat(F.lit(","), F.regexp_replace(record, r"\r?\n\z", ""))
+    return F.transform(F.regexp_extract_all(text, F.lit(_CELL), F.lit(0)), lambda c: _cell_value(F.substring(c, F.lit(2), F.length(c))))
+
+
+def csv_header(content: Column) -> Column:
+    """The first CSV record of a file: its header names."""
+    return record_cells(F.regexp_extract(content, _RECORD, 0))
 
 
 def csv_files(trade_files: DataFrame) -> DataFrame:
@@ -112,7 +49,13 @@ def document_records(files: DataFrame) -> DataFrame:
     a flag marking the last column of each name. Extra cells are dropped. A ``doc_type``
     column of ``files``, when present, is carried onto each record."""
     kind = F.col("doc_type") if "doc_type" in files.columns else F.lit(None).cast("string").alias("doc_type")
-    return files.select("path", "content", kind).mapInPandas(_split_records, RECORD_SCHEMA)
+    # The end of the text matches as an empty record, which a final line break does not add.
+    records = F.filter(F.regexp_extract_all("content", F.lit(_RECORD), F.lit(0)), lambda r: r != F.lit(""))
+    cut = with_parsed(files.select("path", "content", kind), records=records, fields=csv_header(F.col("content")))
+    last = F.transform("fields", lambda name, i: ~F.array_contains(F.slice("fields", i + 2, F.size("fields")), name))
+    rows = cut.select("path", "doc_type", "fields", last.alias("last_of_name"), F.posexplode("records").alias("row_no", "record"))
+    rows = with_parsed(rows.where(F.col("row_no") > 0), found=record_cells(F.col("record")))
+    return rows.select("path", "row_no", "fields", F.transform("fields", lambda _, i: F.get("found", i)).alias("cells"), "last_of_name", "doc_type")
 
 
 def read_trade_documents(trade_files: DataFrame) -> DataFrame:

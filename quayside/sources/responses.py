@@ -202,13 +202,15 @@ def read_declarations(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_arrivals(responses: DataFrame, latest_only: bool = False) -> DataFrame:
+def read_arrivals(responses: DataFrame, latest_only: bool = False, with_landing: bool = False) -> DataFrame:
     """One row per listed arrival of a usable port-wide arrival list, repeats included.
 
-    With ``latest_only``, only the list of the latest usable answer is read.
+    With ``latest_only``, only the list of the latest usable answer is read. With
+    ``with_landing`` the answer's ``received_at`` comes last.
     """
     vp = F.col("rec.vesselParticulars")
-    return _exploded(responses, ARRIVALS, ARRIVAL_ELEMENT, "seq", latest_only=latest_only).select(
+    landing = ["received_at"] if with_landing else []
+    return _exploded(responses, ARRIVALS, ARRIVAL_ELEMENT, "seq", *landing, latest_only=latest_only).select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         imo_from_text(vp["imoNumber"]).alias("imo"),
@@ -218,6 +220,7 @@ def read_arrivals(responses: DataFrame, latest_only: bool = False) -> DataFrame:
         wall_clock(F.col("rec.duetoArriveTime")).alias("eta_authority"),
         F.col("rec.locationFrom").alias("location_from"),
         F.col("rec.locationTo").alias("destination_authority"),
+        *landing,
     )
 
 

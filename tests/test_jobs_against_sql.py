@@ -87,6 +87,11 @@ CASES = {
     "report_search": (vessel_jobs.report_search_job, vessel_sql.REPORT_SEARCH_SQL),
     "board_csv_export": (vessel_jobs.board_csv_export_job, vessel_sql.BOARD_CSV_EXPORT_SQL),
     "refresh_tenant_snapshot": (message_jobs.refresh_tenant_snapshot_job, message_sql.REFRESH_TENANT_SNAPSHOT_SQL),
+    "daily_tracks": (geo_jobs.daily_tracks_job, geo_sql.DAILY_TRACKS_SQL),
+    "boat_vessel_meetings": (geo_jobs.boat_vessel_meetings_job, geo_sql.BOAT_VESSEL_MEETINGS_SQL),
+    "vessel_identities": (vessel_jobs.vessel_identities_job, vessel_sql.VESSEL_IDENTITIES_SQL),
+    "eta_accuracy": (message_jobs.eta_accuracy_job, message_sql.ETA_ACCURACY_SQL),
+    "port_call_timeline": (message_jobs.port_call_timeline_job, message_sql.PORT_CALL_TIMELINE_SQL),
     "quarantine_daily": (message_jobs.quarantine_daily_job, message_sql.QUARANTINE_DAILY_SQL),
 }
 
