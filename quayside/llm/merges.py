@@ -46,6 +46,8 @@ class WordMerges:
         made = np.array([vocab[a + b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.rank, self.made = keys[order], order.astype(np.int32), made[order]
+        # How a byte merges with the next one, which is inside a unit or ends it.
+        self.first = self._ranks(np.repeat(self.inner, 512), np.tile(np.append(self.inner, self.final), 256)).astype(np.int32)
 
     @classmethod
     def read(cls, path: str) -> WordMerges | None:
@@ -73,11 +75,11 @@ class WordMerges:
         symbols = np.where(ends, self.final[units], self.inner[units])
         symbols[units == 10] = self.mark
         kept = units != 1
-        symbols, ends = symbols[kept], ends[kept]
+        symbols, ends, units = symbols[kept], ends[kept], units[kept].astype(np.int32)
         alive = np.ones(len(symbols), bool)
         # merge[i]: how symbol i of those still at work merges with the next one.
         at, unit = np.arange(len(symbols)), np.append(0, np.cumsum(ends)[:-1])
-        merge = np.append(self._ranks(symbols[:-1], symbols[1:]), -1)
+        merge = np.append(self.first.take(units[:-1] * 512 + units[1:] + 256 * ends[1:]), -1)
         merge[ends] = -1
         while len(hit := np.flatnonzero(merge >= 0)):
             owner, ranks = unit[hit], self.rank[merge[hit]]

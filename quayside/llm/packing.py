@@ -21,7 +21,7 @@ from quayside.llm.tokens import encoder
 
 WINDOW = 4096
 END_ID = 2
-MAX_OPEN = 256
+MAX_OPEN = 4096  # windows, which hold 64 MiB of ids at most
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple[int, int, bytes, int]  # doc_id, start, ids, tokens in the document

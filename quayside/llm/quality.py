@@ -76,14 +76,20 @@ class Kernel:
 
 def isotonic(counts: np.ndarray, positives: np.ndarray) -> np.ndarray:
     """The non-decreasing rates closest to those of the bins, by pooling neighbours that
-    break the order. Half a positive in one row is added to each side of the whole."""
+    break the order. An empty bin has the rate of the last one before it with rows, or else of
+    the first. Half a positive in one row, added to the whole, keeps all rates from 0 and 1."""
+    filled = np.flatnonzero(counts)
+    if not len(filled):
+        return np.full(len(counts), 0.5)
     pools: list[list[float]] = []  # rows, positives, bins
-    for n, p in zip(counts, positives, strict=True):
+    for n, p in zip(counts[filled], positives[filled], strict=True):
         pools.append([n, p, 1])
-        while len(pools) > 1 and pools[-2][1] * max(pools[-1][0], 1e-9) >= pools[-1][1] * max(pools[-2][0], 1e-9):
+        while len(pools) > 1 and pools[-2][1] * pools[-1][0] >= pools[-1][1] * pools[-2][0]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
-    return np.repeat([(p + 0.5) / (n + 1) for n, p, _ in pools], [int(b) for *_, b in pools])
+    total = counts.sum()
+    rates = np.repeat([(p / n * total + 0.5) / (total + 1) for n, p, _ in pools], [int(b) for *_, b in pools])
+    return rates[np.maximum(np.searchsorted(filled, np.arange(len(counts)), side="right") - 1, 0)]
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, staging: Staging) -> DataFrame:

@@ -66,17 +66,16 @@ class ChunkEncoder:
         self._learn(list(set().union(*cut).difference(self.known)))
         rows, joins = [], set()
         for pieces in cut:
-            row, word = [], b""
+            row, word = [], []
             for piece in pieces:
                 part = self.known[piece]
                 if part is None:
-                    word += piece
+                    word.append(piece)
                     continue
-                row += (word + part[0], part[1])
-                joins.add(word + part[0])
-                word = part[2]
-            row.append(word)
-            joins.add(word)
+                row += (b"".join([*word, part[0]]), part[1])
+                word = [part[2]]
+            row.append(b"".join(word))
+            joins.update(row[::2])
             rows.append(row)
         joins = list(joins)
         repaired = dict(zip(joins, self.words.encode(joins), strict=True))

@@ -15,12 +15,15 @@ from tokenizers import Tokenizer
 from quayside.llm.merges import ODD_WORD, WordMerges
 
 DEFAULT_FILE = "word_bpe_49k.json"
+CACHED_BYTES = 128 << 20
+ENTRY_BYTES = 160  # of a cached word besides its letters and ids
+LONG_WORD = 64  # bytes; the library's time grows with a word's length, that of whole-array steps with its square
 
 
 class WordEncoder:
     """Encodes texts word by word and keeps the ids of recent words."""
 
-    def __init__(self, path: str, words: int = 300_000):
+    def __init__(self, path: str, cached_bytes: int = CACHED_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -28,7 +31,8 @@ class WordEncoder:
         if self._ids("a1 b") != self._ids("a1") + self._ids("b"):
             raise ValueError(f"{path}: tokens depend on white space, so words can't be encoded apart")
         self.merges = WordMerges.read(path)
-        self.limit, self.words = words, {}
+        self.limit, self.size = cached_bytes, 0
+        self.words: dict[bytes, bytes] = {}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.pieces = [(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)]
 
@@ -37,11 +41,14 @@ class WordEncoder:
 
     def learn(self, words: set[bytes]) -> None:
         """Put the ids of all ``words`` into the cache, which starts anew when it is full."""
-        if len(self.words) > self.limit:
-            self.words = {}
+        if self.size > self.limit:
+            self.words, self.size = {}, 0
         new = words.difference(self.words)
+        # A word of n bytes has n ids at most, of four bytes each.
+        self.size += len(new) * ENTRY_BYTES + 2 * sum(map(len, new))
         if self.merges and new:
-            other = {w.encode() for w in ODD_WORD.findall(b"\n".join(new).decode())}
+            other = {w for w in new if len(w) > LONG_WORD}
+            other.update(w.encode() for w in ODD_WORD.findall(b"\n".join(new - other).decode()))
             plain = list(new - other)
             self.words.update(zip(plain, self.merges.encode(b"\n".join(plain).decode()), strict=True))
             new = other

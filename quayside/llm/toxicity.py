@@ -7,7 +7,7 @@ Fitting the documents' labels so teaches which sentences are to blame.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.columns import text_slices
+from quayside.llm.partial_sums import sum_arrays
 from quayside.llm.staging import Staging
 from quayside.llm.words import hash_spans
 
 TRAINING_DOCS = 50_000
 VOCABULARY = 2048
 LEAST_DOCS = 4  # toxic documents that a word must occur in
-STEPS = 300
+PASSES = 60  # over the labelled documents, at most
+RIDGE = 2e-5
 STEMS = (4, 5, 6)  # bytes
 TOXIC = 0.3
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 10 if b in b".!?\n" else 32 for b in range(256))
@@ -61,25 +63,71 @@ def _vocabulary_places(text: bytes, vocabulary: np.ndarray) -> tuple[np.ndarray,
     return pairs // len(vocabulary) % (sentences.max(initial=0) + 1), pairs % len(vocabulary)
 
 
-def fit(docs: np.ndarray, rows: np.ndarray, places: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Word weights, then the bias, that maximise the likelihood of the documents' labels.
-
-    ``docs`` has the document of each sentence, ``rows`` and ``places`` the sentence and the
-    vocabulary place of each known word. Each document's sentences without a known word count
-    as one sentence.
-    """
-    weights, moment, square = np.append(np.full(size, 0.5), -5.0), np.zeros(size + 1), np.zeros(size + 1)
-    for step in range(1, STEPS + 1):
-        logit = np.bincount(rows, weights[places], len(docs)) + weights[-1]
-        p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        clean = np.exp(np.bincount(docs, np.log1p(-np.minimum(p, 1 - 1e-9)), len(labels)))
-        blame = np.where(labels == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)[docs] * p
-        gradient = np.append(np.bincount(places, blame[rows], size), blame.sum()) / len(labels)
-        gradient[:-1] -= 2e-5 * weights[:-1]
-        moment = 0.9 * moment + 0.1 * gradient
-        square = 0.99 * square + 0.01 * gradient ** 2
-        weights += 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return weights
+def _packed(texts: list[bytes], labels: np.ndarray, vocabulary: np.ndarray) -> dict[str, list[bytes]]:
+    """A slice of labelled documents as arrays: the label of each document, the document of
+    each sentence, and the sentence and vocabulary place of each known word. Each document's
+    sentences without a known word count as one sentence."""
+    docs, rows, places, n = [], [], [], 0
+    for doc, text in enumerate(texts):
+        sentences, words = _vocabulary_places(text, vocabulary)
+        own, at = np.unique(sentences, return_inverse=True)
+        docs.append(np.full(len(own) + 1, doc))
+        rows.append(at + n)
+        places.append(words)
+        n += len(own) + 1
+    arrays = {"labels": labels, "docs": np.concatenate(docs), "rows": np.concatenate(rows), "places": np.concatenate(places)}
+    return {name: [a.astype(np.float64 if name == "labels" else np.int32).tobytes()] for name, a in arrays.items()}
+
+
+def loss(weights: np.ndarray, labels: np.ndarray, docs: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How unlikely the labels of a slice are under ``weights`` (the last is the bias), as a
+    negative log-likelihood, followed by its gradient."""
+    p = 1 / (1 + np.exp(-np.clip(np.bincount(rows, weights[places], len(docs)) + weights[-1], -30, 30)))
+    silent = np.bincount(docs, np.log1p(-np.minimum(p, 1 - 1e-9)), len(labels))  # log chance of no toxic sentence
+    clean = np.exp(silent)
+    blame = np.where(labels == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)[docs] * p
+    total = -np.where(labels == 1, np.log(np.maximum(1 - clean, 1e-9)), silent).sum()
+    return np.concatenate([[total], -np.bincount(places, blame[rows], len(weights) - 1), [-blame.sum()]])
+
+
+def minimise(objective: Callable[[np.ndarray], np.ndarray], x: np.ndarray, passes: int = PASSES) -> np.ndarray:
+    """Quasi-Newton steps with limited memory. ``objective`` gives the value and the gradient;
+    it is called ``passes`` times at most, and no longer when steps stop paying."""
+    value, gradient = _split(objective(x))
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 1 / max(1e-9, np.abs(gradient).max())
+    for _ in range(passes - 1):
+        way = _descent(gradient, steps)
+        new = x + size * way
+        new_value, new_gradient = _split(objective(new))
+        if not new_value <= value + 1e-4 * size * (gradient @ way):
+            size /= 4
+            continue
+        if (new - x) @ (new_gradient - gradient) > 1e-12:
+            steps = [*steps[-9:], (new - x, new_gradient - gradient)]
+        gain, x, value, gradient, size = value - new_value, new, new_value, new_gradient, 1.0
+        if gain < 1e-3 * value:
+            break
+    return x
+
+
+def _split(sums: np.ndarray) -> tuple[float, np.ndarray]:
+    return float(sums[0]), sums[1:]
+
+
+def _descent(gradient: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The direction downhill, bent by the curvature that the last steps met."""
+    way, shares = -gradient, []
+    for moved, bent in reversed(steps):
+        share = (moved @ way) / (moved @ bent)
+        way = way - share * bent
+        shares.append(share)
+    if steps:
+        moved, bent = steps[-1]
+        way = way * ((moved @ bent) / (bent @ bent))
+    for (moved, bent), share in zip(steps, reversed(shares), strict=True):
+        way = way + moved * (share - (bent @ way) / (moved @ bent))
+    return way
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, staging: Staging, training_docs: int = TRAINING_DOCS) -> DataFrame:
@@ -88,7 +136,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, staging: Staging, trainin
     Returns doc_id, score (0 to 1, higher where label 1 is likelier) and ``offending``: the
     sentences whose own probability is at least 0.3, each with its text and score. A null text
     counts as empty and is scored too. The fit uses at most ``training_docs`` labelled
-    documents, chosen by a hash of doc_id; the scores use every whole text. Null labels are
+    documents, chosen by a hash of doc_id, and their ``VOCABULARY`` most telling words; each pass
+    adds up what the partitions find, and no text comes to the driver. The scores use every
+    whole text. Null labels are
     not used; if none is left, every score is 0. Other columns are not read.
     """
     docs = docs.select("doc_id", "text")
@@ -106,16 +156,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, staging: Staging, trainin
     if not len(vocabulary):
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.expr("cast(array() as array<struct<sentence: string, score: double>>)").alias("offending"))
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            pairs = [_vocabulary_places(t, vocabulary) for t in texts]
-            yield pa.record_batch({"doc_id": rows.column("doc_id"), "label": rows.column("label"),
-                                   "sentences": pa.array([s for s, _ in pairs], pa.list_(pa.int64())),
-                                   "words": pa.array([w.astype(np.int64) for _, w in pairs], pa.list_(pa.int64()))})
+            yield pa.record_batch(_packed(texts, rows.column("label").to_numpy(zero_copy_only=False), vocabulary))
+
+    packed = staging.store(train.mapInArrow(pack, "labels binary, docs binary, rows binary, places binary"), "packed")
+
+    def objective(weights: np.ndarray) -> np.ndarray:
+        def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            total = np.zeros(len(weights) + 1)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    total += loss(weights, np.frombuffer(row["labels"]), *(np.frombuffer(row[c], np.int32) for c in ("docs", "rows", "places")))
+            return total
 
-    rows = train.mapInArrow(places, "doc_id long, label double, sentences array<long>, words array<long>").toArrow()
-    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-    weights = _fit_rows(rows.take(pa.array(order)), len(vocabulary))
+        words = np.append(weights[:-1], 0.0)
+        return sum_arrays(packed, partial) / n + np.concatenate([[RIDGE / 2 * (words @ words)], RIDGE * words])
+
+    weights = minimise(objective, np.append(np.full(len(vocabulary), 0.5), -5.0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -133,12 +191,3 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, staging: Staging, trainin
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64()), "offending": pa.array(blamed, kind)})
 
     return docs.mapInArrow(score, "doc_id long, score double, offending array<struct<sentence: string, score: double>>")
-
-
-def _fit_rows(rows: pa.Table, size: int) -> np.ndarray:
-    sizes = np.array([len(x) for x in rows["words"]])
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    flat = [rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("sentences", "words")]
-    keys, at = np.unique(owner * (int(flat[0].max(initial=0)) + 1) + flat[0], return_inverse=True)
-    docs = np.concatenate([keys // (int(flat[0].max(initial=0)) + 1), np.arange(len(sizes))])
-    return fit(docs, at, flat[1], rows["label"].to_numpy(), size)

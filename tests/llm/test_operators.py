@@ -145,8 +145,9 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
-def test_too_many_open_windows_cut_one_document_at_most():
+def test_too_many_open_windows_cut_one_document_at_most(monkeypatch):
     """Every document takes over half a window, so no two fit together."""
+    monkeypatch.setattr(packing, "MAX_OPEN", 256)
     packer = packing.Packer(0)
     sizes = [2100 + i for i in range(packing.MAX_OPEN + 1)]
     for i, size in enumerate(sizes):
@@ -306,3 +307,39 @@ def test_chat_attachments(spark):
     row = chat.format_conversations(turns).first()
     assert chat.read_turn(row["formatted"]) == ("user", "Look: <|image 1|><|audio 2|><|document 3|>")
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 4), ("audio", "b.wav", 50), ("document", "c.pdf", 768)]
+
+
+def test_quality_scores_never_fall_as_fitted_values_rise():
+    """With empty bins, small pools, and a single positive after a large pool."""
+    rng = np.random.default_rng(3)
+    cases = [(np.array([0, 1000, 0, 1, 0]), np.array([0, 999, 0, 1, 0])), (np.zeros(4), np.zeros(4))]
+    for _ in range(50):
+        counts = rng.integers(0, 4, 60) * (rng.random(60) < 0.5)
+        cases.append((counts, rng.binomial(counts, np.linspace(0, 1, 60))))
+    for counts, positives in cases:
+        rates = quality.isotonic(counts, positives)
+        assert len(rates) == len(counts) and (np.diff(rates) >= 0).all() and (0 < rates).all() and (rates < 1).all()
+    below = quality.isotonic(np.array([0, 0, 50, 50]), np.array([0, 0, 1, 49]))
+    assert below[0] == below[1] == below[2] < 0.05
+
+
+def test_the_toxicity_gradient_is_that_of_its_loss():
+    labels, docs = np.array([1.0, 0.0, 1.0]), np.array([0, 0, 1, 1, 2])
+    rows, places, weights = np.array([0, 0, 2, 4]), np.array([0, 1, 1, 2]), np.array([0.4, -0.3, 0.8, -1.0])
+    found = toxicity.loss(weights, labels, docs, rows, places)
+    for i in range(4):
+        step = np.eye(4)[i] * 1e-5
+        change = toxicity.loss(weights + step, labels, docs, rows, places)[0] - toxicity.loss(weights - step, labels, docs, rows, places)[0]
+        assert math.isclose(found[1 + i], change / 2e-5, rel_tol=1e-4)
+
+
+def test_minimise_finds_the_lowest_point():
+    scale = np.array([1.0, 30.0, 0.02])
+    found = toxicity.minimise(lambda x: np.concatenate([[1 + (scale * (x - 3) ** 2).sum()], 2 * scale * (x - 3)]), np.zeros(3))
+    assert 1 + (scale * (found - 3) ** 2).sum() < 1.01
+
+
+@pytest.mark.parametrize("text", ["ab" * 200_000 + " end", "x" * 70 + " " + "é" * 5000], ids=["long word", "beyond ASCII"])
+def test_long_words_are_encoded_like_the_tokenizer(spark, text):
+    rows = tokenization.encode_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert np.frombuffer(rows[0]["ids"], "<u4").tolist() == tokenizer().encode(text, add_special_tokens=False).ids
