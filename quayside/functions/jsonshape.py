@@ -33,6 +33,12 @@ def array_elements(body: Column) -> Column:
     w = F.from_json(_with_sentinel(body), "array<array<string>>", STRICT_JSON)
     elements = F.when((F.size(w) == 2) & (F.size(w[1]) == 0), w[0])
     typed = F.from_json(_with_sentinel(body), "array<array<variant>>", STRICT_JSON)[0]
+    return _without_texts(body, elements, typed)
+
+
+def _without_texts(body: Column, elements: Column, typed: Column) -> Column:
+    """``elements`` with null for every string that holds an object's text. ``typed`` has the
+    same elements as variants; only bodies that may hold such a string are parsed for it."""
     checked = F.zip_with(elements, typed, lambda e, v: F.when(~(F.schema_of_variant(v).eqNullSafe("STRING") & e.rlike(r"\A\s*\{")), e))
     return F.when(body.rlike(r'[\[,]\s*"\s*[{\\]'), F.coalesce(checked, elements)).otherwise(elements)
 
@@ -73,11 +79,14 @@ def parsed_object(body: Column, schema: str) -> Column:
 def object_member_list(body: Column, member: str) -> Column:
     """Raw texts of ``member``'s elements when the text is exactly one JSON object whose
     ``member`` is an array; null otherwise (invalid text, not an object, member missing,
-    null or not an array). One parse does the check and the extraction.
+    null or not an array). One parse does the check and the extraction. An element that is
+    a string holding an object's text is given as null, as in ``array_elements``.
     """
     wrapped = F.concat(F.lit("["), body, F.lit(",{}]"))
     w = F.from_json(wrapped, f"array<struct<`{member}`:array<string>>>", STRICT_JSON)
-    return F.when((F.size(w) == 2) & w[0].isNotNull(), w[0][member])
+    elements = F.when((F.size(w) == 2) & w[0].isNotNull(), w[0][member])
+    typed = F.from_json(wrapped, f"array<struct<`{member}`:array<variant>>>", STRICT_JSON)[0][member]
+    return _without_texts(body, elements, typed)
 
 
 def with_parsed(df: DataFrame, **exprs: Column) -> DataFrame:

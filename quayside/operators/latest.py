@@ -80,23 +80,38 @@ def latest_tracker_fix(fixes: DataFrame) -> DataFrame:
     return keep_last(units, ["imei"], [F.col("seq"), F.col("pos")])
 
 
-def declaration_history(declarations: DataFrame) -> DataFrame:
+def declaration_history(declarations: DataFrame, landed: DataFrame | None = None, spans: int = 1024) -> DataFrame:
     """Every dated declaration per vessel in landing order, to audit changes of purpose and agent.
 
     An answer repeats a vessel's older declarations, so changes are judged only between the
     records that are stored: each answer's latest dated one. ``purpose_changed`` and
     ``agent_changed`` are false for a vessel's first stored record and null for the others.
+
+    The range of ``seq`` is cut into ``spans``. Rows are numbered and compared within a span,
+    and each span takes over the count and the last stored record of the vessel's earlier ones,
+    so a busy vessel's history is never sorted in one task. ``landed``, any table with the same
+    range of ``seq``, saves finding that range in the parsed rows.
     """
+    range_ = (declarations if landed is None else landed).agg(((F.max("seq") - F.min("seq")) / spans + 1).alias("width"))
     answer = Window.partitionBy("seq").orderBy(F.col("reported_arrival").desc(), "pos")
     dated = declarations.where(F.col("reported_arrival").isNotNull()).withColumn("stored", F.row_number().over(answer) == 1)
     dated = dated.where(F.col("imo").isNotNull()).withColumn("purpose_labels", purpose_labels(F.col("purpose")))
-    landing = Window.partitionBy("imo").orderBy("seq", "pos")
-    before = Window.partitionBy("imo", "stored").orderBy("seq", "pos")
+    dated = dated.withColumn("span", F.floor(F.col("seq") / range_.scalar()))
+    record = F.struct("seq", "pos", "purpose_labels", "agent")
+
+    earlier = Window.partitionBy("imo").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    totals = dated.groupBy("imo", "span").agg(F.count("*").alias("rows"), F.max(F.when(F.col("stored"), record)).alias("last"))
+    totals = totals.select("imo", "span", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"), F.max("last").over(earlier).alias("last_before"))
+
+    landing = Window.partitionBy("imo", "span").orderBy("seq", "pos")
+    stored = Window.partitionBy("imo", "span", "stored").orderBy("seq", "pos")
+    rows = dated.withColumn("nth", F.row_number().over(landing)).withColumn("before", F.lag(record).over(stored)).join(totals, ["imo", "span"])
+    before = F.coalesce("before", "last_before")
 
     def changed(column: str) -> Column:
-        differs = ~F.col(column).eqNullSafe(F.lag(column).over(before)) & (F.row_number().over(before) > 1)
+        differs = before.isNotNull() & ~F.col(column).eqNullSafe(before[column])
         return F.when(F.col("stored"), differs).alias(column.removesuffix("_labels") + "_changed")
 
-    return dated.select(
-        "imo", F.row_number().over(landing).cast("bigint").alias("nth"), "seq", "pos", "received_at", "reported_arrival",
+    return rows.select(
+        "imo", (F.col("nth") + F.col("rows_before")).cast("bigint").alias("nth"), "seq", "pos", "received_at", "reported_arrival",
         "location", "grid", "purpose_labels", "agent", "stored", changed("purpose_labels"), changed("agent"))

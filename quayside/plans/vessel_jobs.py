@@ -169,7 +169,8 @@ def _within_horizon(rows: DataFrame, pulls: DataFrame, due: str, as_of: dt.datet
 
 
 def declaration_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest.declaration_history(rs.read_declarations(Tables(spark, base_dir).responses))
+    resp = Tables(spark, base_dir).responses
+    return latest.declaration_history(rs.read_declarations(resp), resp)
 
 
 def vessel_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,7 +309,7 @@ def vessel_map_snapshot_report(spark: SparkSession, base_dir: str, request_id: i
     latest_decl = latest.keep_last(stored_picks, ["imo"], [F.col("seq")])
     snap = vessels.vessel_snapshot(latest.keep_last_positions(stored_positions), latest_decl)
     rows = watchlist.filter_watchlist(snap, request_watchlist(t, request_id))
-    return RequestReport(rows, *_side_reports(t, request_id))
+    return RequestReport(rows, *_side_reports(t, request_id, watchlist.found_vessels(t.responses)))
 
 
 def vessel_map_snapshot_job(spark: SparkSession, base_dir: str, request_id: int | None = None) -> DataFrame:
