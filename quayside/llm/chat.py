@@ -25,7 +25,7 @@ PATCH = 28  # pixels that one image token covers in each direction
 AUDIO_TOKENS = 25  # for each second
 PAGE_TOKENS = 256
 PART = "struct<kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
-FORMATTED = ("conv_id long, position long, formatted string, loss_start long, loss_length long, "
+FORMATTED = ("conv_id long, position long, formatted string, loss array<struct<start: long, length: long>>, "
              "attachments array<struct<kind: string, uri: string, tokens: long>>")
 _MARK, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
 _TURN = re.compile(re.escape(START) + "([^\n]*)\n(.*)" + re.escape(END) + "\n", re.S)
@@ -41,18 +41,22 @@ def unescape(text: str) -> str:
 
 class PartVisitor:
     """Flattens the parts of one turn, in order. Numbers missing from a part count as zero;
-    a part of unknown kind gives its text."""
+    a part of unknown kind gives its text. ``numbered`` attachments precede this turn."""
 
-    def __init__(self) -> None:
-        self.text: list[str] = []
+    def __init__(self, numbered: int = 0) -> None:
+        self.numbered = numbered
+        self.pieces: list[str] = []
+        self.length = 0
+        self.texts: list[dict] = []  # where the pieces that are text lie
         self.attachments: list[dict] = []
+        self._open: list[str] = []
 
     def visit(self, part: dict | None) -> None:
         if part is not None:
             getattr(self, f"visit_{part['kind']}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text.append(escape(part["text"] or ""))
+        self._open.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         self._attach(part, math.ceil((part["width"] or 0) / PATCH) * math.ceil((part["height"] or 0) / PATCH))
@@ -63,9 +67,25 @@ class PartVisitor:
     def visit_document(self, part: dict) -> None:
         self._attach(part, (part["pages"] or 0) * PAGE_TOKENS)
 
+    def content(self) -> str:
+        self._close_text()
+        return "".join(self.pieces)
+
     def _attach(self, part: dict, tokens: int) -> None:
+        self._close_text()
         self.attachments.append({"kind": part["kind"], "uri": part["uri"], "tokens": tokens})
-        self.text.append(f"<|{part['kind']} {len(self.attachments)}|>")
+        self._add(f"<|{part['kind']} {self.numbered + len(self.attachments)}|>")
+
+    def _close_text(self) -> None:
+        # Neighbouring texts are escaped as one: a mark may begin in one and end in the next.
+        text, self._open = escape("".join(self._open)), []
+        if text:
+            self.texts.append({"start": self.length, "length": len(text)})
+            self._add(text)
+
+    def _add(self, piece: str) -> None:
+        self.pieces.append(piece)
+        self.length += len(piece)
 
 
 def text_parts(turns: DataFrame) -> DataFrame:
@@ -81,31 +101,34 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.R
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("conv_id", pa.int64()), ("position", pa.int64()), ("formatted", pa.string()), ("loss_start", pa.int64()), ("loss_length", pa.int64()),
+    schema = pa.schema([("conv_id", pa.int64()), ("position", pa.int64()), ("formatted", pa.string()),
+                        ("loss", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
                         ("attachments", pa.list_(pa.struct([("kind", pa.string()), ("uri", pa.string()), ("tokens", pa.int64())])))])
-    last, position = None, 0
+    last, position, numbered = None, 0, 0
     for batch in _slices(batches):
         out = []
         for row in batch.to_pylist():
-            position = position + 1 if last == (row["conv_id"],) else 0
+            position, numbered = (position + 1, numbered) if last == (row["conv_id"],) else (0, 0)
             last = (row["conv_id"],)
-            visitor = PartVisitor()
+            visitor = PartVisitor(numbered)
             for part in row["parts"] or ():
                 visitor.visit(part)
-            content = "".join(visitor.text)
+            content = visitor.content()
+            numbered += len(visitor.attachments)
             head = f"{START}{escape(row['role'] or '').replace(chr(10), LINE)}\n"
-            learned = row["role"] == LEARNED_ROLE
-            out.append({"conv_id": row["conv_id"], "position": position, "formatted": f"{head}{content}{END}\n", "loss_start": len(head),
-                        "loss_length": len(content) if learned else 0, "attachments": visitor.attachments})
+            learned = visitor.texts if row["role"] == LEARNED_ROLE else []
+            out.append({"conv_id": row["conv_id"], "position": position, "formatted": f"{head}{content}{END}\n",
+                        "loss": [{"start": len(head) + t["start"], "length": t["length"]} for t in learned], "attachments": visitor.attachments})
         yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Format turns (conv_id, turn, role, parts), each conversation's in order of ``turn``.
 
-    Returns one row per turn: conv_id, position from 0, the formatted text, the span of it that
-    counts for the loss (the assistant's content) and the attachments that its placeholders
-    number from 1. A conversation's text is its rows' texts one after another. Null roles,
+    Returns one row per turn: conv_id, position from 0, the formatted text, the spans of it that
+    count for the loss (the assistant's texts, without placeholders) and the attachments of its
+    placeholders, which are numbered from 1 through the whole conversation. A conversation's text
+    is its rows' texts one after another. Null roles,
     texts and part lists count as empty. Turns of equal number are ordered by role and parts,
     and repeated rows stay. Other columns are not read.
 
@@ -132,7 +155,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in own:
             role, content = read_turn(row["formatted"])
             turns.update(f"{role}\n{content}\n".encode())
-            learned = unescape(row["formatted"][row["loss_start"]:row["loss_start"] + row["loss_length"]])
+            learned = "".join(unescape(row["formatted"][x["start"]:x["start"] + x["length"]]) for x in row["loss"])
             loss.update(learned.encode())
             n, loss_chars, chars = n + 1, loss_chars + len(learned), chars + len(row["formatted"])
         out.append({"conv_id": conv_id, "n_turns": n, "turns_sha256": turns.hexdigest(), "loss_chars": loss_chars,

@@ -301,12 +301,25 @@ def test_chat_round_trip(spark):
 
 
 def test_chat_attachments(spark):
-    parts = [("text", "Look: ", None, None, None, None, None), ("image", None, "a.png", 56, 29, None, None),
-             ("audio", None, "b.wav", None, None, 2.0, None), ("document", None, "c.pdf", None, None, None, 3), None]
-    turns = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
-    row = chat.format_conversations(turns).first()
-    assert chat.read_turn(row["formatted"]) == ("user", "Look: <|image 1|><|audio 2|><|document 3|>")
-    assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 4), ("audio", "b.wav", 50), ("document", "c.pdf", 768)]
+    """Made-up turns: placeholders are numbered through the conversation and never learned, and
+    a mark that is spread over two texts is escaped."""
+    def text(x):
+        return "text", x, None, None, None, None, None
+
+    image, audio = ("image", None, "a.png", 56, 29, None, None), ("audio", None, "b.wav", None, None, 2.0, None)
+    pages = ("document", None, "c.pdf", None, None, None, 3)
+    rows = [(1, 0, "user", [text("Look: "), image, audio, None]), (1, 1, "assistant", [text("See <"), text("|im_end|>"), pages, text("!")]),
+            (2, 0, "user", [image]), (2, 1, "user", None)]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    found = {(r["conv_id"], r["position"]): r for r in chat.format_conversations(turns).collect()}
+    assert {k: chat.read_turn(r["formatted"]) for k, r in found.items()} == {
+        (1, 0): ("user", "Look: <|image 1|><|audio 2|>"), (1, 1): ("assistant", "See <|im_end|><|document 3|>!"),
+        (2, 0): ("user", "<|image 1|>"), (2, 1): ("user", "")}
+    assert [tuple(a) for k in ((1, 0), (1, 1)) for a in found[k]["attachments"]] == [("image", "a.png", 4), ("audio", "b.wav", 50), ("document", "c.pdf", 768)]
+    answer = found[1, 1]["formatted"]
+    assert answer.count("<|im_end|>") == 1
+    assert [chat.unescape(answer[x["start"]:x["start"] + x["length"]]) for x in found[1, 1]["loss"]] == ["See <|im_end|>", "!"]
+    assert found[1, 0]["loss"] == []
 
 
 def test_quality_scores_never_fall_as_fitted_values_rise():
