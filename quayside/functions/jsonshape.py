@@ -33,10 +33,10 @@ def array_elements(body: Column) -> Column:
     w = F.from_json(_with_sentinel(body), "array<array<string>>", STRICT_JSON)
     elements = F.when((F.size(w) == 2) & (F.size(w[1]) == 0), w[0])
     typed = F.from_json(_with_sentinel(body), "array<array<variant>>", STRICT_JSON)[0]
-    return _without_texts(body, elements, typed)
+    return without_texts(body, elements, typed)
 
 
-def _without_texts(body: Column, elements: Column, typed: Column) -> Column:
+def without_texts(body: Column, elements: Column, typed: Column) -> Column:
     """``elements`` with null for every string that holds an object's text. ``typed`` has the
     same elements as variants; only bodies that may hold such a string are parsed for it."""
     checked = F.zip_with(elements, typed, lambda e, v: F.when(~(F.schema_of_variant(v).eqNullSafe("STRING") & e.rlike(r"\A\s*\{")), e))
@@ -86,7 +86,7 @@ def object_member_list(body: Column, member: str) -> Column:
     w = F.from_json(wrapped, f"array<struct<`{member}`:array<string>>>", STRICT_JSON)
     elements = F.when((F.size(w) == 2) & w[0].isNotNull(), w[0][member])
     typed = F.from_json(wrapped, f"array<struct<`{member}`:array<variant>>>", STRICT_JSON)[0][member]
-    return _without_texts(body, elements, typed)
+    return without_texts(body, elements, typed)
 
 
 def with_parsed(df: DataFrame, **exprs: Column) -> DataFrame:

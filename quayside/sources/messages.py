@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.jsonshape import object_member_list, with_parsed
+from quayside.functions.jsonshape import object_member_list, with_parsed, without_texts
 from quayside.functions.rules import imo_from_text, normalized_email, wall_clock
 
 CURRENT_POSITION = "vessel_current_position"
@@ -120,21 +120,24 @@ def loadable(classified: DataFrame, dataset: str) -> DataFrame:
     return classified.where((F.col("dataset") == F.lit(dataset)) & F.col("reason").isNull())
 
 
-def _first_particulars(arr: Column) -> Column:
-    return F.from_json(F.try_element_at(arr, F.lit(1)), PARTICULARS)
+def _first_particulars(member: str) -> Column:
+    """The first element of an item's particulars, null unless it is an object."""
+    typed = F.from_json(F.col("item"), f"struct<{member}:array<variant>>")[member]
+    objects = without_texts(F.col("item"), F.col("it")[member], typed)
+    return F.from_json(F.try_element_at(objects, F.lit(1)), PARTICULARS)
 
 
 def _last_items(classified: DataFrame, dataset: str, schema: str) -> DataFrame:
-    """Loadable messages of one dataset with their last payload item parsed once as ``it``."""
-    item = F.from_json(F.try_element_at(F.col("payload"), F.lit(-1)), schema)
-    rows = loadable(classified, dataset).select("tenant_id", "seq", "received_at", "payload")
-    return with_parsed(rows, it=item).drop("payload")
+    """Loadable messages of one dataset with their last payload ``item``, parsed once as ``it``."""
+    last = F.try_element_at(F.col("payload"), F.lit(-1)).alias("item")
+    rows = loadable(classified, dataset).select("tenant_id", "seq", "received_at", last)
+    return with_parsed(rows, it=F.from_json(F.col("item"), schema))
 
 
 def flatten_positions(classified: DataFrame) -> DataFrame:
     """Last payload item of each current-position message, first particulars; one row per seq."""
     rows = _last_items(classified, CURRENT_POSITION, POSITION_ITEM)
-    vp = _first_particulars(F.col("it.vessel_particulars"))
+    vp = _first_particulars("vessel_particulars")
     i = F.col("it")
     return rows.select(
         "tenant_id", "seq", "received_at",
@@ -164,7 +167,7 @@ def flatten_positions(classified: DataFrame) -> DataFrame:
 def flatten_movements(classified: DataFrame) -> DataFrame:
     """Last payload item of each movement message; an absent, null or "" end gives null."""
     rows = _last_items(classified, MOVEMENT, MOVEMENT_ITEM)
-    vp = _first_particulars(F.col("it.vm_vessel_particulars"))
+    vp = _first_particulars("vm_vessel_particulars")
     i = F.col("it")
     return rows.select(
         "tenant_id", "seq", "received_at",
@@ -213,7 +216,7 @@ def due_items(classified: DataFrame) -> DataFrame:
 def flatten_due_arrivals(classified: DataFrame) -> DataFrame:
     """Every item of each due-to-arrive message; ISO due times read as wall clock."""
     rows = due_items(classified)
-    vp = _first_particulars(F.col("it.vda_vessel_particulars"))
+    vp = _first_particulars("vda_vessel_particulars")
     i = F.col("it")
     return rows.select(
         "tenant_id", "seq", "pos", "received_at",

@@ -167,11 +167,18 @@ def read_positions(responses: DataFrame) -> DataFrame:
 def latest_usable(responses: DataFrame, feed: str) -> DataFrame:
     """The usable answer of a feed with the highest ``seq`` (no row when there is none).
 
-    One aggregate of ``max(struct(seq, ...))``: each map task keeps only its own latest
-    answer, so just one element list per task crosses the shuffle.
+    The search goes back from the newest answer, over ranges of ``seq`` that grow fourfold, and
+    stops at the first range with a usable answer. So older bodies are never parsed, and a long
+    run of failures takes few steps.
     """
-    ok = usable(responses, feed)
-    top = ok.agg(F.max(F.struct("seq", "received_at", "elements")).alias("_top"))
+    landed = responses.where((F.col("feed") == F.lit(feed)) & (F.col("status") == 200))
+    (first, high), latest, width = landed.agg(F.min("seq"), F.max("seq")).first(), None, 256
+    while latest is None and high is not None and high >= first:
+        span = landed.where(F.col("seq").between(high - width + 1, high))
+        latest = usable(span, feed).agg(F.max("seq")).first()[0]
+        high, width = high - width, 4 * width
+    found = usable(landed.where(F.col("seq") == F.lit(latest)), feed)
+    top = found.agg(F.max(F.struct("seq", "received_at", "elements")).alias("_top"))
     return top.where(F.col("_top").isNotNull()).select("_top.*")
 
 

@@ -77,6 +77,15 @@ def test_schedule_pairs_every_arrival_with_every_departure(spark):
     assert not [x for x in rows if x.imo == 9000002]
 
 
+def test_the_current_list_is_the_last_usable_one_however_many_failed_since(spark):
+    """Made-up answers: the newest usable list lies behind two thousand broken ones."""
+    good = {seq: json.dumps([{"vesselParticulars": {"imoNumber": imo}}]) for seq, imo in ((3, "9000001"), (40, "9000002"))}
+    r = responses(spark, [(seq, "arrivals", "2025-06-01 08:00/99", 200, good.get(seq, "[{")) for seq in range(2100)])
+    assert [(x.seq, x.imo) for x in rs.read_arrivals(r, latest_only=True).collect()] == [(40, 9000002)]
+    assert rs.read_arrivals(r.where("seq > 40"), latest_only=True).count() == 0
+    assert rs.read_arrivals(r.limit(0), latest_only=True).count() == 0
+
+
 def _fleet(spark, auth_lon, auth_speed):
     pos = position_body("9000001", lon=auth_lon, speed=auth_speed, name="AUTH", call="AC", flag="FLAG-A")
     ais = json.dumps([{"AIS": {"IMO": 9000001, "NAME": "AISNAME", "CALLSIGN": "XC", "SPEED": 5.0, "LONGITUDE": 104.0,

@@ -24,14 +24,16 @@ def test_array_elements(spark, body, elements):
 
 
 def test_a_text_item_of_a_pushed_message_is_no_object(spark):
-    # Made-up messages: the payload's last item is an object, then the same object as a text.
+    # Made-up messages: the payload's last item is an object, then the same object as a text,
+    # then an object whose particulars are a text.
     item = {"vessel_particulars": [{"vessel_nm": "A", "vessel_imo_no": "9000001"}], "vessel_speed": 4.5}
-    bodies = [json.dumps({"payload": [x]}) for x in (item, json.dumps(item))]
+    inner = item | {"vessel_particulars": [json.dumps(item["vessel_particulars"][0])]}
+    bodies = [json.dumps({"payload": [x]}) for x in (item, json.dumps(item), inner)]
     columns = "seq bigint, email string, dataset string, body string, received_at timestamp"
     messages = spark.createDataFrame([(i, "a@b.example", ms.CURRENT_POSITION, b, None) for i, b in enumerate(bodies)], columns)
     tenants = spark.createDataFrame([(1, "a@b.example")], "tenant_id bigint, email string")
     rows = {r.seq: (r.name, r.imo, r.speed) for r in ms.ingest_positions(messages, tenants).collect()}
-    assert rows == {0: ("A", 9000001, 4.5), 1: (None, None, None)}
+    assert rows == {0: ("A", 9000001, 4.5), 1: (None, None, None), 2: (None, None, 4.5)}
 
 
 def test_the_map_snapshot_reports_only_vessels_without_a_position(spark, small_dir):
