@@ -1,4 +1,4 @@
-"""Port calls from pushed messages: arrivals, their forecasts, and one timeline of all events."""
+"""Port calls: arrivals, their forecasts and how these change, stays, and one timeline of all events."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.rules import PORT_OFFSET_HOURS, wall_seconds
+from quayside.operators.neighbours import with_previous
 
 ARRIVAL_KEY = ["tenant_id", "imo", "arrived"]
 FORECAST_SPAN_HOURS = 9
@@ -67,6 +68,51 @@ def eta_accuracy(movements: DataFrame, listed: DataFrame, reports: DataFrame, ho
         *ARRIVAL_KEY, "eta_authority", error("eta_authority").alias("authority_error_min"), "eta_ais", error("eta_ais").alias("ais_error_min"))
 
 
+def eta_changes(listed: DataFrame, reports: DataFrame, span: int = 2**20) -> DataFrame:
+    """Every change of a vessel's announced arrival time, source by source.
+
+    Inputs are those of :func:`eta_accuracy`. Each answer's last time for a vessel is compared
+    with that of the answer before it, in order of ``seq``, which is cut into spans.
+    ``shift_min`` is positive if the vessel is now due later. ``previous_passed`` tells that the
+    earlier time was over when the new one landed, so it may be about another call.
+    """
+    said = [rows.select(F.lit(source).alias("source"), "imo", "seq", "pos", "received_at", F.col(eta).alias("eta"))
+            for source, eta, rows in (("authority", "eta_authority", listed), ("ais", "eta_ais", reports))]
+    known = said[0].unionByName(said[1]).where(F.col("imo").isNotNull() & F.col("eta").isNotNull())
+    last = known.groupBy("source", "imo", "seq").agg(F.max(F.struct("pos", "eta", "received_at")).alias("last"))
+    last = last.select("source", "imo", "seq", "last.received_at", "last.eta")
+    compared = with_previous(last, ["source", "imo"], [F.col("seq")], F.floor(F.col("seq") / span), F.struct("eta"))
+    before, eta = F.col("previous.eta"), F.col("eta")
+    return compared.where(before != eta).select(
+        "source", "imo", "seq", "received_at", before.alias("previous_eta"), "eta",
+        ((wall_seconds(eta) - wall_seconds(before)) / F.lit(60.0)).alias("shift_min"),
+        (wall_seconds(before) <= port_seconds(F.col("received_at"))).alias("previous_passed"))
+
+
+def port_stays(movements: DataFrame) -> DataFrame:
+    """Each completed arrival with the departure that ended the stay, if one is known.
+
+    Arrivals happen at their end and departures at their start. A stay ends with the vessel's
+    next departure for that tenant, unless it arrives again before. Of equal movements at one
+    time the last reported counts. A vessel's movements are compared month by month, also
+    across the months' ends.
+    """
+    arrival = F.col("movement_type") == F.lit("ARRIVAL")
+    done = movements.where((F.col("status") == F.lit("COMPLETED")) & F.col("movement_type").isin("ARRIVAL", "DEPARTURE") & F.col("imo").isNotNull())
+    moves = done.select("tenant_id", "imo", arrival.alias("arrives"), F.when(arrival, F.col("end_time")).otherwise(F.col("start_time")).alias("at"),
+                        "seq", "location_from", "location_to").where(F.col("at").isNotNull())
+    moves = moves.groupBy("tenant_id", "imo", "at", "arrives").agg(F.max(F.struct("seq", "location_from", "location_to")).alias("move"))
+    # Read backwards, so that the row before is the next event. Of a departure and an arrival
+    # at one time the departure comes first: it ends the stay before.
+    backwards = [F.col("at").desc(), F.col("arrives").desc()]
+    stays = with_previous(moves, ["tenant_id", "imo"], backwards, F.trunc("at", "month"), F.struct("arrives", "at", "move")).where("arrives")
+    left = F.when(~F.col("previous.arrives"), F.col("previous"))
+    return stays.select(
+        "tenant_id", "imo", F.col("at").alias("arrived"), F.col("move.location_from").alias("came_from"), F.col("move.location_to").alias("location"),
+        left["at"].alias("departed"), left["move"]["location_to"].alias("went_to"),
+        ((wall_seconds(left["at"]) - wall_seconds(F.col("at"))) / F.lit(3600.0)).alias("hours"))
+
+
 def _events(rows: DataFrame, times: dict[str, str], location_from: str, location_to: str, status: Column) -> DataFrame:
     """One row per time column that is set: ``times`` maps event names to columns."""
     each = F.explode(F.array(*[F.struct(F.lit(event).alias("event"), F.col(column).alias("event_time")) for event, column in times.items()]))

@@ -1,4 +1,4 @@
-"""Tracks of vessels and tracker units: daily paths, and boats alongside vessels."""
+"""Tracks of vessels and tracker units: daily paths, impossible jumps, and boats alongside vessels."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.geometry import cell_of, earth_xyz, great_circle_m
 from quayside.functions.rules import wall_seconds
+from quayside.operators.neighbours import with_previous
 
 VESSEL = "vessel"
 TRACKER_UNIT = "tracker"
+KM_PER_NAUTICAL_MILE = 1.852
 
 
 def on_the_map(fixes: DataFrame) -> DataFrame:
@@ -17,13 +19,21 @@ def on_the_map(fixes: DataFrame) -> DataFrame:
     return fixes.where(F.col("fix_time").isNotNull() & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
 
 
-def track_fixes(positions: DataFrame, tracker_fixes: DataFrame) -> DataFrame:
-    """Usable fixes of vessels (id: the IMO number as text) and tracker units (id: the IMEI)."""
-    vessels = positions.where(F.col("imo").isNotNull()).select(
-        F.lit(VESSEL).alias("kind"), F.col("imo").cast("string").alias("id"), "seq", F.lit(0).alias("pos"), "fix_time", "lat", "lon")
-    units = tracker_fixes.where(F.col("imei") != F.lit("")).select(
+def vessel_fixes(positions: DataFrame) -> DataFrame:
+    """Fixes of vessels as points of a track, whose id is the IMO number as text."""
+    return positions.where(F.col("imo").isNotNull()).select(
+        F.lit(VESSEL).alias("kind"), F.col("imo").cast("string").alias("id"), "seq", "pos", "fix_time", "lat", "lon")
+
+
+def unit_fixes(tracker_fixes: DataFrame) -> DataFrame:
+    """Fixes of tracker units as points of a track, whose id is the IMEI."""
+    return tracker_fixes.where(F.col("imei") != F.lit("")).select(
         F.lit(TRACKER_UNIT).alias("kind"), F.col("imei").alias("id"), "seq", "pos", "fix_time", "lat", "lon")
-    return on_the_map(vessels.unionByName(units))
+
+
+def track_fixes(positions: DataFrame, tracker_fixes: DataFrame) -> DataFrame:
+    """Usable fixes of vessels, from the authority's answers, and of tracker units."""
+    return on_the_map(vessel_fixes(positions.withColumn("pos", F.lit(0))).unionByName(unit_fixes(tracker_fixes)))
 
 
 def daily_tracks(fixes: DataFrame) -> DataFrame:
@@ -48,6 +58,26 @@ def daily_tracks(fixes: DataFrame) -> DataFrame:
     )
 
 
+def position_jumps(fixes: DataFrame, knots: float = 50.0) -> DataFrame:
+    """Neighbouring fixes of one track that nothing afloat could have made in the time between.
+
+    ``fixes`` are those of :func:`track_fixes` with their ``feed``; a vessel's feeds make one
+    track. Of fixes with one time the last to land is used, so each pair takes some time. A
+    long track is compared day by day, also across midnight.
+    """
+    at_time = fixes.groupBy("kind", "id", "fix_time").agg(F.max(F.struct("seq", "pos", "feed", "lat", "lon")).alias("at"))
+    fix = F.struct("fix_time", "at.feed", "at.seq", "at.lat", "at.lon")
+    pairs = with_previous(at_time, ["kind", "id"], [F.col("fix_time")], F.to_date("fix_time"), fix).where(F.col("previous").isNotNull())
+    a, b = F.col("previous"), F.col("at")
+    hours = (wall_seconds(F.col("fix_time")) - wall_seconds(a["fix_time"])) / F.lit(3600.0)
+    moved = pairs.select(
+        "kind", "id", a["fix_time"].alias("from_time"), F.col("fix_time").alias("to_time"), a["feed"].alias("from_feed"), b["feed"].alias("to_feed"),
+        a["seq"].alias("from_seq"), b["seq"].alias("to_seq"), (great_circle_m(a["lat"], a["lon"], b["lat"], b["lon"]) / 1000).alias("distance_km"),
+        hours.alias("hours"))
+    speed = F.col("distance_km") / F.lit(KM_PER_NAUTICAL_MILE) / F.col("hours")
+    return moved.withColumn("speed_knots", speed).where(F.col("speed_knots") > knots).drop("hours")
+
+
 def boat_vessel_meetings(tracker_fixes: DataFrame, positions: DataFrame, metres: float = 1852.0, minutes: int = 30) -> DataFrame:
     """Which tracked boats were within ``metres`` and ``minutes`` of which vessels, by day.
 

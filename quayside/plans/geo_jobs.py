@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.rules import PORT_OFFSET_HOURS, shift_hours
 from quayside.operators import geo, latest, request_maps, tracks, watchlist
 from quayside.plans.vessel_jobs import fleet_pictures_by_request_job
 from quayside.session import new_work_dir
@@ -94,6 +97,16 @@ def daily_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.daily_tracks(tracks.track_fixes(rs.read_positions(resp), rs.read_tracker_fixes(resp)))
 
 
+def position_jumps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jumps between neighbouring fixes that no vessel or boat could make: wrong or faked positions."""
+    resp = Tables(spark, base_dir).responses
+    ais = rs.read_ais(resp).withColumn("fix_time", shift_hours(F.col("fix_time_utc"), PORT_OFFSET_HOURS))
+    authority = tracks.vessel_fixes(rs.read_positions(resp).withColumn("pos", F.lit(0)))
+    fixes = [(rs.AUTHORITY_POSITION, authority), (rs.AIS, tracks.vessel_fixes(ais)), (rs.TRACKER, tracks.unit_fixes(rs.read_tracker_fixes(resp)))]
+    merged = reduce(DataFrame.unionByName, [rows.withColumn("feed", F.lit(feed)) for feed, rows in fixes])
+    return tracks.position_jumps(tracks.on_the_map(merged))
+
+
 def boat_vessel_meetings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which tracked boats were alongside which vessels, by day."""
     resp = Tables(spark, base_dir).responses

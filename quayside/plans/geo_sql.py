@@ -7,7 +7,7 @@ statement run over test tables; the Spark job uses a grid-cell equi-join instead
 from __future__ import annotations
 
 from quayside.operators.geo import PALETTE
-from quayside.plans.vessel_sql import LAST_POSITIONS_CTE, POSITIONS_CTE, TRACKER_CTE, TRIAGE_CTE, _with
+from quayside.plans.vessel_sql import AIS_CTE, LAST_POSITIONS_CTE, POSITIONS_CTE, TRACKER_CTE, TRIAGE_CTE, _with
 
 ZONES_CTE = """
 zones AS (
@@ -122,3 +122,23 @@ near AS (
 SELECT imei, imo, CAST(fix_time AS DATE) AS day, min(fix_time) AS first_time, max(fix_time) AS last_time,
   count(DISTINCT fix_time) AS fixes, min(distance) AS min_distance_m
 FROM near WHERE distance <= 1852 GROUP BY ALL"""
+
+POSITION_JUMPS_SQL = _with(TRIAGE_CTE, POSITIONS_CTE, TRACKER_CTE, AIS_CTE) + f""",
+fixes AS (
+  SELECT 'vessel' AS kind, CAST(imo AS VARCHAR) AS id, 'authority_position' AS feed, seq, 0 AS pos, fix_time, lat, lon FROM positions
+  UNION ALL
+  SELECT 'vessel', CAST(imo AS VARCHAR), 'ais', seq, pos, fix_time_utc + INTERVAL 8 HOUR, lat, lon FROM ais
+  UNION ALL
+  SELECT 'tracker', imei, 'tracker', seq, pos, fix_time, lat, lon FROM tracker_fixes
+),
+used AS (
+  SELECT * FROM fixes WHERE id <> '' AND fix_time IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  QUALIFY row_number() OVER (PARTITION BY kind, id, fix_time ORDER BY seq DESC, pos DESC) = 1
+),
+pairs AS (
+  SELECT kind, id, lag(fix_time) OVER w AS from_time, fix_time AS to_time, lag(feed) OVER w AS from_feed, feed AS to_feed,
+    lag(seq) OVER w AS from_seq, seq AS to_seq, {_metres('lag(lat) OVER w', 'lag(lon) OVER w', 'lat', 'lon')} / 1000 AS distance_km
+  FROM used WINDOW w AS (PARTITION BY kind, id ORDER BY fix_time)
+)
+SELECT *, distance_km / 1.852 / (epoch(to_time - from_time) / 3600) AS speed_knots FROM pairs
+WHERE distance_km / 1.852 / (epoch(to_time - from_time) / 3600) > 50"""

@@ -270,12 +270,27 @@ def position_lag_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return position_lag_daily(rs.read_positions(t.responses), rs.read_ais(t.responses, with_landing=True))
 
 
+def _ship_forecasts(responses: DataFrame) -> DataFrame:
+    return rs.read_ais(responses, with_landing=True).withColumn("eta_ais", shift_hours(F.col("eta_utc"), PORT_OFFSET_HOURS))
+
+
 def eta_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The authority's and the ship's last arrival forecasts, scored against real arrivals."""
     t = Tables(spark, base_dir)
-    reports = rs.read_ais(t.responses, with_landing=True).withColumn("eta_ais", shift_hours(F.col("eta_utc"), PORT_OFFSET_HOURS))
     return port_calls.eta_accuracy(
-        ms.ingest_movements(t.messages, t.tenants), rs.read_arrivals(t.responses, with_landing=True), reports)
+        ms.ingest_movements(t.messages, t.tenants), rs.read_arrivals(t.responses, with_landing=True), _ship_forecasts(t.responses))
+
+
+def eta_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a vessel's announced arrival time, by the authority and by the ship."""
+    resp = Tables(spark, base_dir).responses
+    return port_calls.eta_changes(rs.read_arrivals(resp, with_landing=True), _ship_forecasts(resp))
+
+
+def port_stays_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each vessel stayed in port: its arrivals with the departures that followed."""
+    t = Tables(spark, base_dir)
+    return port_calls.port_stays(ms.ingest_movements(t.messages, t.tenants))
 
 
 def port_call_timeline_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -270,3 +270,35 @@ SELECT tenant_id, imo, event, event_time, location_from, location_to, (list(stat
 FROM ({' UNION ALL '.join(_EVENTS)})
 WHERE imo IS NOT NULL AND event_time IS NOT NULL
 GROUP BY tenant_id, imo, event, event_time, location_from, location_to"""
+
+ETA_CHANGES_SQL = _with(TRIAGE_CTE, ARRIVALS_CTE, AIS_CTE) + """,
+said AS (
+  SELECT 'authority' AS source, imo, seq, pos, eta_authority AS eta FROM arrivals
+  UNION ALL
+  SELECT 'ais', imo, seq, pos, eta_utc + INTERVAL 8 HOUR FROM ais
+),
+known AS (
+  SELECT s.*, r.received_at FROM said s JOIN responses r USING (seq) WHERE imo IS NOT NULL AND eta IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source, imo, seq ORDER BY pos DESC, eta DESC, received_at DESC) = 1
+),
+compared AS (SELECT *, lag(eta) OVER (PARTITION BY source, imo ORDER BY seq) AS previous_eta FROM known)
+SELECT source, imo, seq, received_at, previous_eta, eta, epoch(eta - previous_eta) / 60 AS shift_min,
+  previous_eta <= timezone('UTC', received_at) + INTERVAL 8 HOUR AS previous_passed
+FROM compared WHERE previous_eta <> eta"""
+PORT_STAYS_SQL = _with(CLASSIFIED_CTE, MOVEMENTS_CTE) + """,
+done AS (SELECT * FROM movements WHERE status = 'COMPLETED' AND imo IS NOT NULL),
+ins AS (
+  SELECT tenant_id, imo, end_time AS arrived, location_from AS came_from, location_to AS location FROM done
+  WHERE movement_type = 'ARRIVAL' AND end_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, imo, end_time ORDER BY seq DESC) = 1
+),
+outs AS (
+  SELECT tenant_id, imo, start_time AS departed, location_to AS went_to FROM done
+  WHERE movement_type = 'DEPARTURE' AND start_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, imo, start_time ORDER BY seq DESC) = 1
+),
+spans AS (SELECT *, lead(arrived) OVER (PARTITION BY tenant_id, imo ORDER BY arrived) AS next_arrived FROM ins)
+SELECT s.* EXCLUDE (next_arrived), o.departed, o.went_to, epoch(o.departed - s.arrived) / 3600 AS hours
+FROM spans s LEFT JOIN outs o
+  ON o.tenant_id = s.tenant_id AND o.imo = s.imo AND o.departed > s.arrived AND (s.next_arrived IS NULL OR o.departed <= s.next_arrived)
+QUALIFY row_number() OVER (PARTITION BY s.tenant_id, s.imo, s.arrived ORDER BY o.departed) = 1"""

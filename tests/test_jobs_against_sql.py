@@ -92,6 +92,9 @@ CASES = {
     "vessel_identities": (vessel_jobs.vessel_identities_job, vessel_sql.VESSEL_IDENTITIES_SQL),
     "eta_accuracy": (message_jobs.eta_accuracy_job, message_sql.ETA_ACCURACY_SQL),
     "port_call_timeline": (message_jobs.port_call_timeline_job, message_sql.PORT_CALL_TIMELINE_SQL),
+    "eta_changes": (message_jobs.eta_changes_job, message_sql.ETA_CHANGES_SQL),
+    "port_stays": (message_jobs.port_stays_job, message_sql.PORT_STAYS_SQL),
+    "position_jumps": (geo_jobs.position_jumps_job, geo_sql.POSITION_JUMPS_SQL),
     "quarantine_daily": (message_jobs.quarantine_daily_job, message_sql.QUARANTINE_DAILY_SQL),
 }
 
