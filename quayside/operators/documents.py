@@ -258,7 +258,7 @@ def push_envelopes(trade_files: DataFrame, recipient: DataFrame, package_id: str
     """
     recs = accepted_records(trade_files)
     payload = nested_json(F.col("typed"), prune=True)
-    rid = F.col("recipient_id")
+    rid = F.col("_to.recipient_id")
     participants = F.concat(
         F.lit('"participants":[{'),
         F.when(rid.isNotNull() & (rid != F.lit("")), F.concat(F.lit('"id":'), string_literal(rid))).otherwise(F.lit("")),
@@ -268,8 +268,7 @@ def push_envelopes(trade_files: DataFrame, recipient: DataFrame, package_id: str
     envelope = F.concat(
         F.lit("{"), participants, parent, F.lit(',"parent_node_type":"PACKAGE","payload":'), payload, F.lit("}")
     )
-    one = recipient.select("recipient_id").withColumn("_one", F.lit(1))
-    rows = recs.withColumn("_one", F.lit(1)).join(one, "_one", "inner")
+    rows = recs.withColumn("_to", recipient.select(F.struct("recipient_id")).scalar()).where(F.col("_to").isNotNull())
     return rows.select("path", F.col("row_no").cast("int"), "doc_type", envelope.alias("envelope_json"))
 
 

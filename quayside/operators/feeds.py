@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.rules import hour_of
+from quayside.operators.spread import join_spread
 from quayside.sources.responses import with_label
 
 
@@ -24,7 +25,8 @@ def retried_responses(responses: DataFrame) -> DataFrame:
 
     Bodies are large, so the first pass groups on a SHA-256 digest and the body length and
     shuffles only those. Only the candidate groups are then regrouped on the body itself,
-    which keeps the result exact without shuffling every body.
+    which keeps the result exact without shuffling every body. An answer repeated very often is
+    spread over several tasks, and its copies are counted before they are shuffled.
     """
     ok = responses.where(F.col("status") == 200).select(
         "seq", "feed", "key", "body",
@@ -32,7 +34,7 @@ def retried_responses(responses: DataFrame) -> DataFrame:
     )
     keys = ["feed", "key", "_digest", "_len"]
     candidates = ok.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
-    retried = ok.join(candidates, keys, "left_semi")
+    retried = join_spread(ok, candidates, keys, "left_semi", by=["seq"])
     groups = retried.groupBy("feed", "key", "body").agg(
         F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )

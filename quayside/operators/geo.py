@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.geometry import cell_of, ring_contains
 from quayside.operators.ordinal import number_rows
+from quayside.operators.spread import join_spread
 
 # Default grid cell edge in degrees (about 2.2 km at the equator).
 CELL_DEGREES = 0.02
@@ -48,11 +49,11 @@ def place_in_zones(points: DataFrame, zones: DataFrame, lon: str = "lon", lat: s
     """``points`` with ``zone_id`` and ``zone``: the lowest feature id whose ring holds it.
 
     Points with a null coordinate, or in no zone, get nulls. The cell table is bounded by
-    the zones' area, not by the points; AQE broadcasts it when it is small.
+    the zones' area, not by the points. A busy cell's points are joined in several tasks.
     """
     x, y = F.col(lon), F.col(lat)
     keyed = points.withColumn("cx", cell_of(x, cell)).withColumn("cy", cell_of(y, cell))
-    joined = keyed.join(zone_cells(zones, cell), ["cx", "cy"], "left")
+    joined = join_spread(keyed, zone_cells(zones, cell), ["cx", "cy"], "left", by=points.columns)
     inside = F.filter(F.coalesce(F.col("candidates"), F.array()), lambda z: ring_contains(z["ring"], x, y))
     hit = F.try_element_at(inside, F.lit(1))
     return joined.withColumn("zone_id", hit["feature_id"]).withColumn("zone", hit["zone"]).drop(

@@ -36,11 +36,8 @@ def new_tenants(outcomes: DataFrame, tenants: DataFrame, created_at_col: str = "
         added = added.join(signups.select("seq", F.col(created_at_col).alias("created_at")), "seq", "left")
     else:
         added = added.withColumn("created_at", F.current_timestamp())
-    top = tenants.agg(F.coalesce(F.max("tenant_id"), F.lit(0)).alias("_top")).withColumn("_one", F.lit(1))
-    ranked = number_rows(added, [F.col("seq")], "_rank")
-    numbered = ranked.withColumn("_one", F.lit(1)).join(top, "_one").withColumn(
-        "tenant_id", F.col("_top") + F.col("_rank") + 1
-    )
+    top = tenants.agg(F.coalesce(F.max("tenant_id"), F.lit(0)).alias("top")).scalar()
+    numbered = number_rows(added, [F.col("seq")], "_rank").withColumn("tenant_id", top + F.col("_rank") + 1)
     return numbered.select(
         F.col("tenant_id").cast("bigint"), "email", "participant_id",
         F.lit(None).cast("string").alias("provider_id"), "created_at",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.rules import imo_from_text
+from quayside.operators.spread import join_spread
 from quayside.sources.responses import AUTHORITY_POSITION, usable
 
 
@@ -39,13 +40,14 @@ def not_seen(parsed: DataFrame, *reports: DataFrame) -> DataFrame:
     """Watched ids of each request that none of the ``reports`` mentions in its ``imo``."""
     missing = watchlists(parsed)
     for report in reports:
-        missing = missing.join(report.select("imo").where(F.col("imo").isNotNull()).distinct(), "imo", "left_anti")
+        seen = report.select("imo").where(F.col("imo").isNotNull()).distinct()
+        missing = join_spread(missing, seen, ["imo"], "left_anti", by=["request_id"])
     return missing.select("request_id", "imo")
 
 
 def missing_vessels(parsed: DataFrame, responses: DataFrame) -> DataFrame:
     """Watched ids of each request with no usable authority position answer ever."""
-    return watchlists(parsed).join(found_vessels(responses), "imo", "left_anti").select("request_id", "imo")
+    return not_seen(parsed, found_vessels(responses))
 
 
 def watchlist_coverage(parsed: DataFrame, missing: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.jsonshape import object_member_list, with_parsed, without_texts
 from quayside.functions.rules import imo_from_text, normalized_email, wall_clock
+from quayside.operators.spread import join_spread
 
 CURRENT_POSITION = "vessel_current_position"
 MOVEMENT = "vessel_movement"
@@ -72,12 +73,12 @@ def tenant_owners(tenants: DataFrame) -> DataFrame:
 def with_tenant(messages: DataFrame, tenants: DataFrame) -> DataFrame:
     """Messages with the ``tenant_id`` of their address, null when none matches.
 
-    The owner table has one row per registered address; AQE broadcasts it when its
-    measured size is small, and sort-merges otherwise.
+    The owner table has one row per registered address. An address may send a large share of
+    all messages; its rows are joined in several tasks.
     """
     owners = tenant_owners(tenants)
     keyed = messages.withColumn("_email_key", normalized_email(F.col("email")))
-    return keyed.join(owners, "_email_key", "left").drop("_email_key")
+    return join_spread(keyed, owners, ["_email_key"], "left", by=["seq"]).drop("_email_key")
 
 
 def payload_of(body: Column) -> Column:
