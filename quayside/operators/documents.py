@@ -173,8 +173,35 @@ def bunker_records(trade_files: DataFrame) -> DataFrame:
     for name, (imo_field, qty_field) in BUNKER_CELLS.items():
         imo = F.when(kind == F.lit(name), _cell(imo_field)).otherwise(imo)
         qty = F.when(kind == F.lit(name), _cell(qty_field)).otherwise(qty)
-    typed = document_records(files).select("path", "row_no", "doc_type", imo_from_text(imo).alias("imo"), value_json(qty, F.lit(True)).alias("qty"))
-    return typed.withColumn("qty", F.when(F.col("qty").rlike(r"\A-?[0-9]"), F.col("qty").cast("double")))
+    return document_records(files).select("path", "row_no", "doc_type", imo_from_text(imo).alias("imo"), _quantity(qty).alias("qty"))
+
+
+def _quantity(cell: Column) -> Column:
+    """The number that a cell's typed value is, else null."""
+    typed = value_json(cell, F.lit(True))
+    return F.when(typed.rlike(r"\A-?[0-9]"), typed.cast("double"))
+
+
+def delivery_notes(trade_files: DataFrame) -> DataFrame:
+    """Data rows of bunker delivery notes: vessel, start and end of the delivery, and quantity.
+
+    Times are written ``yyyy-MM-dd HH:mm``; anything else gives null. Under a repeated header
+    name the last cell that the row has counts.
+    """
+    files = with_classification(trade_files).where(F.col("accepted") & (F.col("doc_type") == F.lit("bunker_delivery_note")))
+
+    def present(name: str) -> Column:
+        cells = F.arrays_zip(F.col("fields").alias("field"), F.col("cells").alias("value"))
+        return F.try_element_at(F.filter(cells, lambda c: (c["field"] == F.lit(name)) & c["value"].isNotNull()), F.lit(-1))["value"]
+
+    def minute(name: str) -> Column:
+        written = present(f"bdn_delivery.bdn_{name}_dt")
+        return F.when(written.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"), F.concat(written, F.lit(":00")).try_cast("timestamp_ntz"))
+
+    imo_field, qty_field = BUNKER_CELLS["bunker_delivery_note"]
+    return document_records(files).select(
+        "path", F.col("row_no").cast("int").alias("row_no"), imo_from_text(present(imo_field)).alias("imo"), minute("commenced").alias("commenced"),
+        minute("completed").alias("completed"), _quantity(present(qty_field)).alias("delivered_qty"))
 
 
 def bunker_ledger(trade_files: DataFrame) -> DataFrame:

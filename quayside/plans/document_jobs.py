@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import documents as docs
+from quayside.operators.deliveries import delivery_evidence
 from quayside.operators.exchange import participant_directory
+from quayside.operators.tracks import boat_vessel_meetings
 from quayside.session import new_work_dir
+from quayside.sources import responses as rs
 from quayside.sources.documents import read_trade_documents
 from quayside.tables import Tables
 
@@ -30,6 +33,14 @@ def bunker_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.bunker_ledger(Tables(spark, base_dir).trade_files)
 
 
+def delivery_evidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every bunker delivery note with the tracked boats that were alongside its vessel then."""
+    t = Tables(spark, base_dir)
+    positions = rs.read_positions(t.responses)
+    meetings = boat_vessel_meetings(rs.read_tracker_fixes(t.responses), positions)
+    return delivery_evidence(docs.delivery_notes(t.trade_files), meetings, positions)
+
+
 def nest_dotted_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.nest_dotted_columns(Tables(spark, base_dir).trade_files)
 
