@@ -24,7 +24,8 @@ WIDTH = 5
 SIMILARITY_PERCENT = 75
 PERMUTATIONS = 64
 BAND_ROWS = 4  # signature values of 16 bits, so a band is one 64-bit integer
-TILE = 256
+TILE = 256  # documents
+TILE_SHINGLES = 1 << 21  # 16 MiB of shingle hashes
 # Pairs of one bucket are confirmed if at least this share of their signature's 128 values agree.
 # By the binomial, a pair at exactly 75 % falls short of it 3 times in 10 billion. That is far
 # rarer than sharing no bucket at all, which befalls 5 such pairs in a million.
@@ -147,7 +148,8 @@ def mark_near_duplicates(docs: DataFrame, staging: Staging) -> DataFrame:
 
     Every bucket first compares its members with its smallest id. Members still in different
     components are then compared with each other, in tiles, so no link is lost to the order of
-    comparison and no bucket has to fit one task.
+    comparison and no bucket has to fit one task. A tile is bounded in documents and in shingles,
+    so long texts come fewer to a tile.
 
     Of the pairs at exactly 75 %, 5 in a million share no bucket and so are not compared; more
     similar ones are missed less often. Such a link is lost unless others join the two documents.
@@ -164,9 +166,10 @@ def mark_near_duplicates(docs: DataFrame, staging: Staging) -> DataFrame:
     signatures = members.where("bands is not null").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands")
 
     placed = signatures.select("id", "n", F.posexplode("bands").alias("band", "bucket"))
+    tiles = F.ceil(F.greatest(F.col("size") / TILE, F.col("shingles") / TILE_SHINGLES))
     crowded = staging.store(
-        placed.groupBy("band", "bucket").agg(F.min(F.struct("id", "n")).alias("c"), F.max("id").alias("last"), F.count("*").alias("size"))
-        .where("c.id < last").select("band", "bucket", "size", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")), "crowded")
+        placed.groupBy("band", "bucket").agg(F.min(F.struct("id", "n")).alias("c"), F.max("id").alias("last"), F.count("*").alias("size"), F.sum("n").alias("shingles"))
+        .where("c.id < last").select("band", "bucket", "size", tiles.alias("tiles"), F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")), "crowded")
     inside = staging.store(placed.join(crowded, ["band", "bucket"]), "inside")
     stars = inside.where("id <> centre").where(_similar_sizes("n", "centre_n")).select(F.col("id").alias("a"), F.col("centre").alias("b"))
     links = confirm(stars, docs, staging, "star-links")
@@ -175,10 +178,9 @@ def mark_near_duplicates(docs: DataFrame, staging: Staging) -> DataFrame:
     labelled = staging.store(inside.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "labelled")
     mixed = staging.store(labelled.groupBy("band", "bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                           .where("lo < hi").select("band", "bucket"), "mixed")
-    tiles = (F.ceil(F.col("size") / TILE)).alias("tiles")
-    tile = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / TILE)).alias("tile")
+    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile")
     crowd = staging.store(labelled.where("size > 2").join(mixed, ["band", "bucket"]).select(
-        "id", "n", "component", "band", "bucket", "centre", tiles, tile), "crowd")
+        "id", "n", "component", "band", "bucket", "centre", "tiles", tile), "crowd")
     sets = staging.store(shingles_of(crowd.select("id"), docs).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "sets")
     members_of = (
         crowd.join(signatures.select("id", "bands").join(sets, "id"), "id").groupBy("band", "bucket", "tile", "tiles", "centre")

@@ -6,10 +6,13 @@ tab, form feed and carriage return only, so neither depends on locale or Unicode
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 
+PIECE = 1 << 22  # bytes of a text that are worked on at a time
+_SPACE = re.compile(rb"[ \t-\r]")
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C17  # odd, so every power has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -45,15 +48,31 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def _running_sums(text: np.ndarray, up: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES.take(text, mode="clip") * up[: len(text)], out=sums[1:])
+    return sums
+
+
 def hash_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``text`` (bytes) that depends on the span's bytes alone.
 
-    Prefix sums of a polynomial hash are subtracted and shifted back, in whole-array steps.
+    Prefix sums of a polynomial hash are subtracted and shifted back, in whole-array steps. A
+    long text is summed piece by piece, and only the sums at the spans' edges are kept.
     """
-    up, down = _POWERS.upto(len(text) + 1)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES.take(text, mode="clip") * up[: len(text)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    up, down = _POWERS.upto(min(len(text), PIECE) + 1)
+    if len(text) <= PIECE:
+        sums = _running_sums(text, up)
+        return mix((sums[ends] - sums[starts]) * down[starts])
+    low, high, back = (np.zeros(len(starts), np.uint64) for _ in range(3))
+    total = np.uint64(0)
+    for offset in range(0, len(text) + 1, PIECE):
+        sums = _running_sums(text[offset:offset + PIECE], up) * np.uint64(pow(_BASE, offset, 1 << 64)) + total
+        first, last = (np.flatnonzero((at >= offset) & (at < offset + PIECE)) for at in (starts, ends))
+        low[first], high[last] = sums[starts[first] - offset], sums[ends[last] - offset]
+        back[first] = down[starts[first] - offset] * np.uint64(pow(_INVERSE, offset, 1 << 64))
+        total = sums[-1]
+    return mix((high - low) * back)
 
 
 def span_hashes(words: list[bytes], width: int = 1) -> np.ndarray:
@@ -81,8 +100,24 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
-    """The distinct shingle hashes of a text, in ascending order."""
-    return distinct(span_hashes(words_of(text), width))
+    """The distinct shingle hashes of a text, in ascending order.
+
+    A long text is cut at white space, and each part takes over the last words of the one
+    before, so that its words are never all in memory at once and no shingle is missed.
+    """
+    text = text or b""
+    found, carried, start = [], [], 0
+    while start < len(text):
+        cut = _SPACE.search(text, start + PIECE)
+        end = cut.start() if cut else len(text)
+        words = carried + words_of(text[start:end])
+        if len(words) >= width:
+            found.append(distinct(span_hashes(words, width)))
+            words = words[len(words) - width + 1:]
+        carried, start = words, end
+    if not found:
+        return span_hashes(carried, width)
+    return found[0] if len(found) == 1 else distinct(np.concatenate(found))
 
 
 def letter_table(kept: bytes) -> bytes:
