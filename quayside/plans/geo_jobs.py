@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.rules import PORT_OFFSET_HOURS, shift_hours
-from quayside.operators import geo, latest, request_maps, tracks, watchlist
+from quayside.operators import geo, latest, request_maps, tracks, watchlist, zone_alerts
 from quayside.plans.vessel_jobs import fleet_pictures_by_request_job
 from quayside.session import new_work_dir
 from quayside.sources import responses as rs
 from quayside.sources.zones import read_zones
+from quayside.streaming import jobs as sj
+from quayside.streaming.zone_alerts import read_zone_alerts, start_zone_alerts
 from quayside.tables import Tables
 
 
@@ -111,3 +113,13 @@ def boat_vessel_meetings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which tracked boats were alongside which vessels, by day."""
     resp = Tables(spark, base_dir).responses
     return tracks.boat_vessel_meetings(rs.read_tracker_fixes(resp), rs.read_positions(resp))
+
+
+def zone_entry_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts to tenants whose watched vessels entered an anchorage, from the stream of pushed positions."""
+    t = Tables(spark, base_dir)
+    work = new_work_dir(spark, "zone-alerts")
+    watched = zone_alerts.watched_by_tenant(t.watch_requests, t.tenants)
+    stream = sj.message_stream(spark, base_dir, glob="messages.parquet")
+    start_zone_alerts(stream, t.tenants, watched, read_zones(t.anchorages), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return read_zone_alerts(spark, f"{work}/out")

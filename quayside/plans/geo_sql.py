@@ -7,7 +7,16 @@ statement run over test tables; the Spark job uses a grid-cell equi-join instead
 from __future__ import annotations
 
 from quayside.operators.geo import PALETTE
-from quayside.plans.vessel_sql import AIS_CTE, LAST_POSITIONS_CTE, POSITIONS_CTE, TRACKER_CTE, TRIAGE_CTE, _with
+from quayside.plans.message_sql import CLASSIFIED_CTE, PUSHED_POSITIONS_CTE
+from quayside.plans.vessel_sql import (
+    AIS_CTE,
+    LAST_POSITIONS_CTE,
+    POSITIONS_CTE,
+    TRACKER_CTE,
+    TRIAGE_CTE,
+    WATCHLIST_CTE,
+    _with,
+)
 
 ZONES_CTE = """
 zones AS (
@@ -142,3 +151,16 @@ pairs AS (
 )
 SELECT *, distance_km / 1.852 / (epoch(to_time - from_time) / 3600) AS speed_knots FROM pairs
 WHERE distance_km / 1.852 / (epoch(to_time - from_time) / 3600) > 50"""
+ZONE_ENTRY_ALERTS_SQL = _with(CLASSIFIED_CTE, PUSHED_POSITIONS_CTE, WATCHLIST_CTE, ZONES_CTE) + """,
+watched AS (
+  SELECT DISTINCT o.tenant_id, p.imo FROM parsed p JOIN watch_requests w USING (request_id)
+  JOIN owners o ON lower(trim(w.email)) = o.email_key WHERE p.valid
+),
+pts AS (SELECT seq AS key, * FROM pushed_positions SEMI JOIN watched USING (tenant_id, imo)
+        WHERE lat IS NOT NULL AND lon IS NOT NULL),""" + _placed("pts")[1:] + """,
+steps AS (
+  SELECT pts.*, placed.zone, zone_id, lag(placed.zone) OVER w AS previous_zone, lag(zone_id) OVER w AS previous_id
+  FROM pts LEFT JOIN placed USING (key) WINDOW w AS (PARTITION BY tenant_id, imo ORDER BY seq)
+)
+SELECT tenant_id, seq, received_at, imo, name, fix_time, lat, lon, zone, previous_zone
+FROM steps WHERE zone_id IS NOT NULL AND previous_id IS DISTINCT FROM zone_id"""

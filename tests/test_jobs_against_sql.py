@@ -82,6 +82,7 @@ CASES = {
     "assign_palette": (geo_jobs.assign_palette_job, geo_sql.ASSIGN_PALETTE_SQL),
     "union_fleet_layers": (geo_jobs.union_fleet_layers_job, geo_sql.UNION_FLEET_LAYERS_SQL),
     "zone_dwell_times": (geo_jobs.zone_dwell_times_job, geo_sql.ZONE_DWELL_TIMES_SQL),
+    "zone_entry_alerts": (geo_jobs.zone_entry_alerts_job, geo_sql.ZONE_ENTRY_ALERTS_SQL),
     "filter_horizon": (vessel_jobs.filter_horizon_job, vessel_sql.FILTER_HORIZON_SQL),
     "report_page": (vessel_jobs.report_page_job, vessel_sql.REPORT_PAGE_SQL),
     "report_search": (vessel_jobs.report_search_job, vessel_sql.REPORT_SEARCH_SQL),
