@@ -30,10 +30,14 @@ def filter_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return rows.join(watchlist.select("imo"), "imo", "left_semi").select(*rows.columns)
 
 
+def pulled_vessels(answers: DataFrame) -> DataFrame:
+    """Distinct ids that ``answers`` were pulled for, by their pull key."""
+    return answers.select(imo_from_text(F.col("key")).alias("imo")).where(F.col("imo").isNotNull()).distinct()
+
+
 def found_vessels(responses: DataFrame) -> DataFrame:
-    """Distinct ids with at least one usable authority position answer, by its pull key."""
-    ok = usable(responses, AUTHORITY_POSITION)
-    return ok.select(imo_from_text(F.col("key")).alias("imo")).where(F.col("imo").isNotNull()).distinct()
+    """Distinct ids with at least one usable authority position answer."""
+    return pulled_vessels(usable(responses, AUTHORITY_POSITION))
 
 
 def not_seen(parsed: DataFrame, *reports: DataFrame) -> DataFrame:

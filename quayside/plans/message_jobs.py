@@ -209,6 +209,20 @@ def load_declaration_table(responses: DataFrame, table_path: str) -> None:
     append_new_rows(rows, table_path, ["seq"], (), "received_at")
 
 
+def load_vessel_tables(spark: SparkSession, base_dir: str, store: str) -> None:
+    """Load answers that landed since the last call into the position and declaration tables of
+    ``store``. The stream's checkpoint there marks the files that are loaded, so they are not
+    read again, and a call that was cut off is made good by the next one."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        load_position_table(batch, f"{store}/positions", f"{store}/failed")
+        load_declaration_table(batch, f"{store}/declarations")
+
+    # A file stream takes a single file only through a pattern; a folder of files fits it as well.
+    writer = sj.response_stream(spark, f"{base_dir}/responses.parquet*").writeStream.foreachBatch(write_batch)
+    writer.option("checkpointLocation", f"{store}/progress").trigger(availableNow=True).start().awaitTermination()
+
+
 def load_declaration_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "declaration-table")

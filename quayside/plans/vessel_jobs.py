@@ -291,29 +291,33 @@ def eta_boards_by_request_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return vessels.per_request(wl, by_vessel)
 
 
-def vessel_map_snapshot_report(spark: SparkSession, base_dir: str, request_id: int | None = None) -> RequestReport:
+def vessel_map_snapshot_report(spark: SparkSession, base_dir: str, request_id: int | None = None,
+                               store: str | None = None) -> RequestReport:
     """Joined authority snapshot of one request's vessels, read back from stored tables.
 
-    Parsed positions and per-answer latest declarations are landed as stored tables first
-    (idempotent appends), then the snapshot is built from those tables.
+    ``store`` is the folder that keeps the parsed positions and declarations between calls: a
+    call parses only answers that landed since the last one. Without it, each call stores them
+    anew under the checkpoint root.
     """
-    from quayside.plans.message_jobs import load_declaration_table, load_position_table
+    from quayside.plans.message_jobs import load_vessel_tables
     from quayside.session import new_work_dir
 
     t = Tables(spark, base_dir)
-    work = new_work_dir(spark, "vessel-tables")
-    load_position_table(t.responses, f"{work}/positions", f"{work}/failed")
-    load_declaration_table(t.responses, f"{work}/declarations")
-    stored_positions = spark.read.parquet(f"{work}/positions")
-    stored_picks = spark.read.parquet(f"{work}/declarations").where(F.col("imo").isNotNull())
+    store = store or new_work_dir(spark, "vessel-tables")
+    load_vessel_tables(spark, base_dir, store)
+    stored_positions = spark.read.parquet(f"{store}/positions")
+    stored_picks = spark.read.parquet(f"{store}/declarations").where(F.col("imo").isNotNull())
     latest_decl = latest.keep_last(stored_picks, ["imo"], [F.col("seq")])
     snap = vessels.vessel_snapshot(latest.keep_last_positions(stored_positions), latest_decl)
     rows = watchlist.filter_watchlist(snap, request_watchlist(t, request_id))
-    return RequestReport(rows, *_side_reports(t, request_id, watchlist.found_vessels(t.responses)))
+    # Each usable position answer has one stored row, so no body is parsed to find them again.
+    found = watchlist.pulled_vessels(t.responses.join(stored_positions.select("seq"), "seq", "left_semi"))
+    return RequestReport(rows, *_side_reports(t, request_id, found))
 
 
-def vessel_map_snapshot_job(spark: SparkSession, base_dir: str, request_id: int | None = None) -> DataFrame:
-    return vessel_map_snapshot_report(spark, base_dir, request_id).rows
+def vessel_map_snapshot_job(spark: SparkSession, base_dir: str, request_id: int | None = None,
+                            store: str | None = None) -> DataFrame:
+    return vessel_map_snapshot_report(spark, base_dir, request_id, store).rows
 
 
 def report_page_job(
