@@ -38,3 +38,14 @@ def test_latest_authority_fixes(spark, store):
     base = store(responses=[position_answer(1, "9000001", 1.0), position_answer(3, "9000001", 3.0), position_answer(2, "9000002", 2.0)])
     rows = message_jobs.stream_latest_authority_fixes_job(spark, base).collect()
     assert sorted((r.imo, r.seq, r.speed) for r in rows) == [(9000001, 3, 3.0), (9000002, 2, 2.0)]
+
+
+def tracker_answer(seq, *imeis):
+    body = json.dumps({"code": 0, "result": [{"imei": imei, "lat": seq + 0.5, "lng": 103.8} for imei in imeis]})
+    return seq, "tracker", "units", 200, body, T0 + dt.timedelta(minutes=seq)
+
+
+def test_latest_tracker_fixes(spark, store):
+    base = store(responses=[tracker_answer(2, "860000000000001", "860000000000001"), tracker_answer(1, "860000000000001", "860000000000002")])
+    rows = message_jobs.stream_latest_tracker_fixes_job(spark, base).collect()
+    assert sorted((r.imei, r.seq, r.pos, r.lat) for r in rows) == [("860000000000001", 2, 1, 2.5), ("860000000000002", 1, 1, 1.5)]
