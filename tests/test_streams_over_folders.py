@@ -49,3 +49,17 @@ def test_latest_tracker_fixes(spark, store):
     base = store(responses=[tracker_answer(2, "860000000000001", "860000000000001"), tracker_answer(1, "860000000000001", "860000000000002")])
     rows = message_jobs.stream_latest_tracker_fixes_job(spark, base).collect()
     assert sorted((r.imei, r.seq, r.pos, r.lat) for r in rows) == [("860000000000001", 2, 1, 2.5), ("860000000000002", 1, 1, 1.5)]
+
+
+TENANT = (1, "ops@x.example", "p1", None, T0)
+
+
+def pushed_position(seq, imo, lat=1.25, lon=103.8):
+    item = {"vessel_particulars": [{"vessel_imo_no": imo}], "vessel_latitude_degrees": lat, "vessel_longitude_degrees": lon}
+    return seq, "ops@x.example", "vessel_current_position", json.dumps({"payload": [item]}), T0 + dt.timedelta(minutes=seq)
+
+
+def test_latest_pushed_positions(spark, store):
+    base = store(tenants=[TENANT], messages=[pushed_position(1, "9000001"), pushed_position(3, "9000001", 1.5), pushed_position(2, "9000002")])
+    rows = message_jobs.stream_latest_positions_job(spark, base).collect()
+    assert sorted((r.tenant_id, r.imo, r.seq, r.lat) for r in rows) == [(1, 9000001, 3, 1.5), (1, 9000002, 2, 1.25)]
