@@ -63,3 +63,9 @@ def test_latest_pushed_positions(spark, store):
     base = store(tenants=[TENANT], messages=[pushed_position(1, "9000001"), pushed_position(3, "9000001", 1.5), pushed_position(2, "9000002")])
     rows = message_jobs.stream_latest_positions_job(spark, base).collect()
     assert sorted((r.tenant_id, r.imo, r.seq, r.lat) for r in rows) == [(1, 9000001, 3, 1.5), (1, 9000002, 2, 1.25)]
+
+
+def test_position_landing(spark, store):
+    base = store(responses=[position_answer(1, "9000001", 1.0), position_answer(2, "9000001", 2.0), position_answer(3, "9000001", 3.0, status=503)])
+    rows = message_jobs.stream_position_landing_job(spark, base).collect()
+    assert sorted((r.seq, r.imo, r.speed) for r in rows) == [(1, 9000001, 1.0), (2, 9000001, 2.0)]
