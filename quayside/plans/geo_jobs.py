@@ -120,6 +120,6 @@ def zone_entry_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "zone-alerts")
     watched = zone_alerts.watched_by_tenant(t.watch_requests, t.tenants)
-    stream = sj.message_stream(spark, base_dir, glob="messages.parquet")
+    stream = sj.table_stream(spark, base_dir, "messages")
     start_zone_alerts(stream, t.tenants, watched, read_zones(t.anchorages), f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return read_zone_alerts(spark, f"{work}/out")

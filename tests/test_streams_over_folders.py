@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from quayside.plans import message_jobs
+from quayside.plans import geo_jobs, message_jobs
 from quayside.tables import SCHEMAS, table_path
 
 T0 = dt.datetime(2025, 6, 1)
@@ -69,3 +69,12 @@ def test_position_landing(spark, store):
     base = store(responses=[position_answer(1, "9000001", 1.0), position_answer(2, "9000001", 2.0), position_answer(3, "9000001", 3.0, status=503)])
     rows = message_jobs.stream_position_landing_job(spark, base).collect()
     assert sorted((r.seq, r.imo, r.speed) for r in rows) == [(1, 9000001, 1.0), (2, 9000001, 2.0)]
+
+
+def test_zone_entry_alerts(spark, store):
+    square = [[103.0, 1.0], [104.0, 1.0], [104.0, 2.0], [103.0, 2.0], [103.0, 1.0]]
+    base = store(
+        tenants=[TENANT], watch_requests=[(1, "ops@x.example", "9000001", None, T0)], anchorages=[(1, "Square", "Polygon", [square])],
+        messages=[pushed_position(1, "9000001", lat=3.0), pushed_position(2, "9000001"), pushed_position(3, "9000001"), pushed_position(4, "9000002")])
+    rows = geo_jobs.zone_entry_alerts_job(spark, base).collect()
+    assert [(r.tenant_id, r.seq, r.imo, r.zone, r.previous_zone) for r in rows] == [(1, 2, 9000001, "Square", None)]
